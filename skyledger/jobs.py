@@ -14,7 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import reports
+from skyledger import model
+from skyledger.operators import integrity, reports
+from skyledger.plans import validate
+from skyledger.session import new_work_dir
 from skyledger.sources.tables import load_tables
 
 # Defaults of the parameterized reports.
@@ -107,3 +110,39 @@ def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir, "flights", "airlines", "airports", "bookings", "payments")
     return reports.revenue_by_partition(t)
+
+
+# ---------------------------------------------------------------- integrity
+
+def _data_tables(spark: SparkSession, data_dir: str) -> dict:
+    return load_tables(spark, data_dir, *model.DATA_TABLES)
+
+
+def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_columns(_data_tables(spark, data_dir))
+
+
+def check_enums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_enums(load_tables(spark, data_dir, "flights", "seats", "bookings",
+                                             "payments"))
+
+
+def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_rules(load_tables(spark, data_dir, "flights", "payments"))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_unique(_data_tables(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_data_tables(spark, data_dir))
+
+
+def reconcile_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.reconcile_seats(load_tables(spark, data_dir, "seats", "bookings"))
+
+
+def validate_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "validate_load")
+    return validate.validate_load(spark, _data_tables(spark, data_dir), out_dir)
