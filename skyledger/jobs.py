@@ -11,11 +11,12 @@ can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import model
-from skyledger.operators import integrity, reports
+from skyledger.operators import access, integrity, reports
 from skyledger.plans import validate
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import load_tables
@@ -27,6 +28,7 @@ SEARCH_DAY = dt.date(2026, 1, 26)
 SEAT_FLIGHT = 1
 HISTORY_PASSENGER = 1
 OCCUPANCY_DAY = dt.date(2026, 5, 30)
+ACTIVE_AT = dt.datetime(2026, 6, 1)
 
 
 # ---------------------------------------------------------------- reports
@@ -146,3 +148,48 @@ def reconcile_seats(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "validate_load")
     return validate.validate_load(spark, _data_tables(spark, data_dir), out_dir)
+
+
+# ---------------------------------------------------------------- access
+
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def _written(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.effective_permissions(load_tables(spark, data_dir, "users"))
+
+
+def authorize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.authorize_actions(load_tables(spark, data_dir, "access_requests", "users"))
+
+
+def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.validate_sessions(load_tables(spark, data_dir, "access_requests",
+                                                "user_sessions"))
+
+
+def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.authorize_requests(load_tables(spark, data_dir, "access_requests",
+                                                 "user_sessions", "users"))
+
+
+def revoke_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "revoke_sessions")
+    t = load_tables(spark, data_dir, "access_requests", "user_sessions")
+    new_sessions, matched = access.revoke_sessions(t)
+    _write(new_sessions, os.path.join(out_dir, "user_sessions"))
+    _write(matched, os.path.join(out_dir, "revoked"))
+    return _written(spark, os.path.join(out_dir, "revoked"))
+
+
+def active_sessions(spark: SparkSession, data_dir: str, at=ACTIVE_AT) -> DataFrame:
+    return access.active_sessions(load_tables(spark, data_dir, "user_sessions"), at)
+
+
+def audit_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.audit_table_access(load_tables(spark, data_dir, "access_requests"))
