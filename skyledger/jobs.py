@@ -14,9 +14,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.operators import access, integrity, reports
+from skyledger.operators import access, audit, integrity, reports
 from skyledger.plans import validate
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import load_tables
@@ -29,6 +30,7 @@ SEAT_FLIGHT = 1
 HISTORY_PASSENGER = 1
 OCCUPANCY_DAY = dt.date(2026, 5, 30)
 ACTIVE_AT = dt.datetime(2026, 6, 1)
+INSERT_CUTOFF = dt.datetime(2026, 5, 1)
 
 
 # ---------------------------------------------------------------- reports
@@ -193,3 +195,34 @@ def active_sessions(spark: SparkSession, data_dir: str, at=ACTIVE_AT) -> DataFra
 
 def audit_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.audit_table_access(load_tables(spark, data_dir, "access_requests"))
+
+
+# ---------------------------------------------------------------- audit log
+
+def audit_booking_inserts(spark: SparkSession, data_dir: str, cutoff=INSERT_CUTOFF) -> DataFrame:
+    after = load_tables(spark, data_dir, "bookings")["bookings"]
+    before = after.filter(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return audit.audit_booking_inserts(before, after)
+
+
+def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.audit_summary(load_tables(spark, data_dir, "audit_logs", "users"))
+
+
+def audit_trail(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return audit.audit_trail(load_tables(spark, data_dir, "audit_logs"), **filters)
+
+
+def latest_audit_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return audit.latest_audit_rows(load_tables(spark, data_dir, "audit_logs"), n)
+
+
+def price_history_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.price_history_from_audit(load_tables(spark, data_dir, "audit_logs"))
+
+
+def compact_audit_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "compact_audit_logs")
+    df = audit.compact_audit_logs(load_tables(spark, data_dir, "audit_logs"))
+    audit.write_compacted(df, os.path.join(out_dir, "audit_logs"))
+    return _written(spark, os.path.join(out_dir, "audit_logs")).select(*df.columns)
