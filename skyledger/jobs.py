@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.operators import access, audit, integrity, reports
+from skyledger.operators import access, audit, bookings, integrity, reports
 from skyledger.plans import validate
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import load_tables
@@ -226,3 +226,84 @@ def compact_audit_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     df = audit.compact_audit_logs(load_tables(spark, data_dir, "audit_logs"))
     audit.write_compacted(df, os.path.join(out_dir, "audit_logs"))
     return _written(spark, os.path.join(out_dir, "audit_logs")).select(*df.columns)
+
+
+# ---------------------------------------------------------------- booking changes
+
+_BOOKING_INPUTS = ("change_requests", "seats", "bookings", "payments", "passengers", "flights")
+
+
+def _change_tables(spark: SparkSession, data_dir: str) -> dict:
+    return load_tables(spark, data_dir, *_BOOKING_INPUTS)
+
+
+def _write_change(spark: SparkSession, change: bookings.BookingChange, out_dir: str,
+                  tables: tuple) -> DataFrame:
+    """Write the changed tables, the new audit rows and the outcomes; return the outcomes."""
+    for name in tables:
+        _write(change.tables[name], os.path.join(out_dir, name))
+    _write(change.audit, os.path.join(out_dir, "audit_logs_appended"))
+    _write(change.outcomes, os.path.join(out_dir, "outcomes"))
+    return _written(spark, os.path.join(out_dir, "outcomes"))
+
+
+def reserve_seats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _change_tables(spark, data_dir)
+    change = bookings.reserve_seats(t, t["change_requests"])
+    return _write_change(spark, change, out_dir or new_work_dir(spark, "reserve_seats"),
+                         ("seats", "bookings"))
+
+
+def book_seats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _change_tables(spark, data_dir)
+    change = bookings.book_seats(t, t["change_requests"])
+    return _write_change(spark, change, out_dir or new_work_dir(spark, "book_seats"),
+                         ("seats", "bookings", "payments"))
+
+
+def confirm_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _change_tables(spark, data_dir)
+    change = bookings.confirm_bookings(t, t["change_requests"])
+    return _write_change(spark, change, out_dir or new_work_dir(spark, "confirm_bookings"),
+                         ("seats", "bookings"))
+
+
+def cancel_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _change_tables(spark, data_dir)
+    change = bookings.cancel_bookings(t, t["change_requests"])
+    return _write_change(spark, change, out_dir or new_work_dir(spark, "cancel_bookings"),
+                         ("seats", "bookings"))
+
+
+def replay_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _change_tables(spark, data_dir)
+    change = bookings.replay_requests(t, t["change_requests"])
+    return _write_change(spark, change, out_dir or new_work_dir(spark, "replay_requests"),
+                         ("seats", "bookings"))
+
+
+def occupancy_after_replay(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "occupancy_after_replay")
+    replay_requests(spark, data_dir, out_dir)
+    t = load_tables(spark, data_dir, "flights")
+    t["seats"] = _written(spark, os.path.join(out_dir, "seats"))
+    return reports.occupancy_report(t)
+
+
+def revenue_after_cancellations(spark: SparkSession, data_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "revenue_after_cancellations")
+    cancel_bookings(spark, data_dir, out_dir)
+    t = load_tables(spark, data_dir, "flights", "airlines", "payments")
+    t["bookings"] = _written(spark, os.path.join(out_dir, "bookings"))
+    return reports.revenue_per_flight(t)
+
+
+def audit_booking_status(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "audit_booking_status")
+    replay_requests(spark, data_dir, out_dir)
+    before = load_tables(spark, data_dir, "bookings")["bookings"]
+    after = _written(spark, os.path.join(out_dir, "bookings"))
+    return audit.audit_booking_status(before, after)

@@ -21,20 +21,19 @@ PRICE_HISTORY_COLS = ["flight_id", "class_id", "old_price", "new_price", "change
                       "changed_at"]
 
 
-def booking_created_rows(bookings: DataFrame, user_col=None) -> DataFrame:
-    """A booking_created audit row for each booking row given."""
+def booking_created_rows(bookings: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """A booking_created audit row for each booking row given (``keep`` columns carried)."""
     new_value = json_object(("booking_ref", F.col("booking_ref")),
                             ("passenger_id", F.col("passenger_id")),
                             ("flight_id", F.col("flight_id")), ("seat_id", F.col("seat_id")),
                             ("booking_status", F.col("booking_status")),
                             ("total_price", F.col("total_price")))
-    return bookings.select(F.lit("booking").alias("entity_type"),
+    return bookings.select(*(keep or []), F.lit("booking").alias("entity_type"),
                            F.col("booking_id").alias("entity_id"),
                            F.lit("booking_created").alias("action"),
                            F.lit(None).cast("string").alias("old_value"),
                            new_value.alias("new_value"),
-                           (user_col if user_col is not None else F.lit(None)).cast("long")
-                           .alias("user_id"),
+                           F.lit(None).cast("long").alias("user_id"),
                            F.col("created_at"))
 
 

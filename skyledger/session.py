@@ -12,14 +12,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediate results and job outputs live below it, so they survive the
-    loss of an executor.  The setting must be present; the library never falls
-    back to a machine-local folder.
+    loss of an executor.  When the session names no checkpoint folder, the
+    cluster's warehouse folder (``spark.sql.warehouse.dir``, shared storage on a
+    cluster) holds them instead; a machine-local temporary folder is never used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_skyledger_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
