@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.operators import access, audit, bookings, integrity, reports
+from skyledger.operators import access, audit, bookings, changes, integrity, reports
 from skyledger.plans import validate
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import load_tables
@@ -307,3 +307,62 @@ def audit_booking_status(spark: SparkSession, data_dir: str,
     before = load_tables(spark, data_dir, "bookings")["bookings"]
     after = _written(spark, os.path.join(out_dir, "bookings"))
     return audit.audit_booking_status(before, after)
+
+
+# ---------------------------------------------------------------- keyed changes
+
+def _keyed_change(spark, change: changes.KeyedChange, out_dir: str, table: str) -> DataFrame:
+    _write(change.table, os.path.join(out_dir, table))
+    _write(change.audit, os.path.join(out_dir, "audit_logs_appended"))
+    if change.history is not None:
+        _write(change.history, os.path.join(out_dir, "flight_price_history_appended"))
+    _write(change.outcomes, os.path.join(out_dir, "outcomes"))
+    return _written(spark, os.path.join(out_dir, "outcomes"))
+
+
+def apply_fare_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = load_tables(spark, data_dir, "change_requests", "flights")
+    return _keyed_change(spark, changes.apply_fare_changes(t, t["change_requests"]),
+                         out_dir or new_work_dir(spark, "apply_fare_changes"), "flights")
+
+
+def apply_flight_status_changes(spark: SparkSession, data_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    t = load_tables(spark, data_dir, "change_requests", "flights")
+    return _keyed_change(spark, changes.apply_flight_status_changes(t, t["change_requests"]),
+                         out_dir or new_work_dir(spark, "apply_flight_status_changes"), "flights")
+
+
+def apply_refunds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = load_tables(spark, data_dir, "change_requests", "payments")
+    return _keyed_change(spark, changes.apply_refunds(t, t["change_requests"]),
+                         out_dir or new_work_dir(spark, "apply_refunds"), "payments")
+
+
+def _images(spark, data_dir, job, table, out_dir):
+    out_dir = out_dir or new_work_dir(spark, job)
+    {"flights_fare": apply_fare_changes, "flights_status": apply_flight_status_changes,
+     "payments": apply_refunds}[table](spark, data_dir, out_dir)
+    name = "payments" if table == "payments" else "flights"
+    before = load_tables(spark, data_dir, name)[name]
+    return before, _written(spark, os.path.join(out_dir, name))
+
+
+def capture_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    before, after = _images(spark, data_dir, "capture_price_history", "flights_fare", out_dir)
+    return audit.capture_price_history(before, after)
+
+
+def audit_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    before, after = _images(spark, data_dir, "audit_price_changes", "flights_fare", out_dir)
+    return audit.audit_price_changes(before, after)
+
+
+def audit_flight_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    before, after = _images(spark, data_dir, "audit_flight_status", "flights_status", out_dir)
+    return audit.audit_flight_status(before, after)
+
+
+def audit_payment_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    before, after = _images(spark, data_dir, "audit_payment_status", "payments", out_dir)
+    return audit.audit_payment_status(before, after)
