@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.operators import access, audit, bookings, changes, integrity, reports
+from skyledger.operators import (access, audit, bookings, changes, integrity, keys, layout, load,
+                                 reports, requests, views)
 from skyledger.plans import validate
-from skyledger.session import new_work_dir
+from skyledger.session import cut, new_work_dir
 from skyledger.sources.tables import load_tables
 
 # Defaults of the parameterized reports.
@@ -366,3 +367,140 @@ def audit_flight_status(spark: SparkSession, data_dir: str, out_dir: str | None
 def audit_payment_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     before, after = _images(spark, data_dir, "audit_payment_status", "payments", out_dir)
     return audit.audit_payment_status(before, after)
+
+
+# ---------------------------------------------------------------- loads and layout
+
+RESERVATION_DATABASE = "reservations"
+DEFAULTS_NOW = dt.datetime(2026, 6, 22)
+DELETE_BEFORE = dt.datetime(2026, 1, 1)
+
+
+def create_reservation_tables(spark: SparkSession, data_dir: str,
+                              location: str | None = None) -> DataFrame:
+    location = location or new_work_dir(spark, "create_reservation_tables")
+    first = load.create_tables(spark, RESERVATION_DATABASE, location)
+    # Creating again leaves the existing tables untouched.
+    again = load.create_tables(spark, RESERVATION_DATABASE, location)
+    counts = load.table_summary({n: spark.table(f"{RESERVATION_DATABASE}.{n}")
+                                 for n in model.SCHEMAS})
+    return (first.join(again.select("table_name", F.col("existed").alias("existed_on_rerun")),
+                       "table_name")
+            .join(counts.select("table_name", "rows"), "table_name"))
+
+
+def read_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = model.DATA_TABLES + model.REQUEST_TABLES
+    return load.table_summary(load_tables(spark, data_dir, *names))
+
+
+def insert_ignore_passengers(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "insert_ignore_passengers")
+    p = load_tables(spark, data_dir, "passengers")["passengers"]
+    res = load.insert_ignore(p, ["passenger_id", "email", "passport_number"],
+                             ["created_at", "passenger_id"])
+    res = res.persist()
+    _write(res.filter(F.col("outcome") == "inserted").drop("outcome", "conflict"),
+           os.path.join(out_dir, "passengers"))
+    _write(res.select("passenger_id", "outcome", "conflict"), os.path.join(out_dir, "outcomes"))
+    res.unpersist()
+    return _written(spark, os.path.join(out_dir, "outcomes"))
+
+
+def append_rows_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "append_rows_strict")
+    t = _change_tables(spark, data_dir)
+    change = bookings.reserve_seats(t, t["change_requests"])
+    batch = cut(change.result.new_bookings)
+    bad = load.strict_append_check(t["bookings"], batch, t)
+    n_batch, n_bad = batch.count(), bad.count()
+    committed = n_bad == 0
+    if committed:
+        _write(t["bookings"].unionByName(batch), os.path.join(out_dir, "bookings"))
+    return spark.createDataFrame([(n_batch, n_bad, committed)],
+                                 "batch_rows long, violations long, committed boolean")
+
+
+def apply_defaults(spark: SparkSession, data_dir: str, now=DEFAULTS_NOW) -> DataFrame:
+    r = load_tables(spark, data_dir, "change_requests")["change_requests"]
+    rows = (r.filter(F.col("kind") == "reserve").dropDuplicates(["request_id"])
+            .select("request_id", "booking_ref", "passenger_id", "flight_id", "total_price"))
+    return load.apply_defaults(rows, model.BOOKING_DEFAULTS, now).select(
+        "request_id", "booking_ref", "passenger_id", "flight_id", "total_price", "booking_status",
+        "currency", "reserved_at", "created_at", "updated_at", "confirmed_at", "cancelled_at",
+        "completed_at", "cancellation_reason")
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir, "change_requests", "bookings")
+    rows = (t["change_requests"].filter(F.col("kind") == "reserve").dropDuplicates(["request_id"])
+            .select("request_id", "requested_at"))
+    return load.assign_ids(rows, t["bookings"].select("booking_id"),
+                           ["requested_at", "request_id"]).select("request_id", "booking_id")
+
+
+def register_views(spark: SparkSession, data_dir: str, passenger_id: int = HISTORY_PASSENGER
+                   ) -> DataFrame:
+    t = load_tables(spark, data_dir, "flights", "airlines", "airports", "seats", "bookings")
+    views.register_views(spark, t)
+    return spark.sql("SELECT * FROM v_passenger_bookings WHERE passenger_id = :pid",
+                     args={"pid": passenger_id})
+
+
+def write_partitioned_bookings(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "write_partitioned_bookings")
+    t = load_tables(spark, data_dir, "bookings", "flights", "airports")
+    path = os.path.join(out_dir, "bookings_by_region")
+    layout.write_partitioned(layout.bookings_by_origin_region(t), path, "region_id",
+                             ["booking_id"])
+    return (spark.read.parquet(path).groupBy("region_id").agg(F.count("*").alias("rows"))
+            .select(F.col("region_id").cast("long"), "rows"))
+
+
+def write_clustered_tables(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "write_clustered_tables")
+    t = load_tables(spark, data_dir, "flights", "seats", "bookings", "payments", "audit_logs",
+                    "user_sessions")
+    return layout.write_clustered(t, out_dir)
+
+
+def delete_flights(spark: SparkSession, data_dir: str, before=DELETE_BEFORE,
+                   out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "delete_flights")
+    t = load_tables(spark, data_dir, "flights", "seats", "bookings")
+    res, new = keys.delete_flights(t, keys.old_cancelled_flights(t["flights"], before))
+    for name, df in new.items():
+        _write(df, os.path.join(out_dir, name))
+    _write(res, os.path.join(out_dir, "outcomes"))
+    return _written(spark, os.path.join(out_dir, "outcomes"))
+
+
+def delete_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "delete_passengers")
+    t = load_tables(spark, data_dir, "passengers", "bookings", "users")
+    res, new = keys.delete_passengers(t, t["passengers"].filter(~F.col("is_active")))
+    for name, df in new.items():
+        _write(df, os.path.join(out_dir, name))
+    _write(res, os.path.join(out_dir, "outcomes"))
+    return _written(spark, os.path.join(out_dir, "outcomes"))
+
+
+def rekey_airports(spark: SparkSession, data_dir: str, offset: int = 10000,
+                   out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "rekey_airports")
+    t = load_tables(spark, data_dir, "airports", "flights")
+    mapping = t["airports"].select(F.col("airport_id").alias("old_id"),
+                                   (F.col("airport_id") + offset).alias("new_id"))
+    new = keys.rekey_airports(t, mapping)
+    for name, df in new.items():
+        _write(df, os.path.join(out_dir, name))
+    return _written(spark, os.path.join(out_dir, "flights")).select(
+        "flight_id", "origin_airport_id", "dest_airport_id")
+
+
+def validate_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = load_tables(spark, data_dir, "change_requests")["change_requests"]
+    return requests.validate_change_requests(r)
