@@ -22,6 +22,7 @@ from skyledger.operators import (access, audit, bookings, changes, integrity, ke
 from skyledger.plans import validate
 from skyledger.session import cut, new_work_dir
 from skyledger.sources.tables import load_tables
+from skyledger.streaming import streams
 
 # Defaults of the parameterized reports.
 SEARCH_ORIGIN = "Tesmiha"
@@ -504,3 +505,35 @@ def rekey_airports(spark: SparkSession, data_dir: str, offset: int = 10000,
 def validate_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     r = load_tables(spark, data_dir, "change_requests")["change_requests"]
     return requests.validate_change_requests(r)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_session_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return streams.stream_session_checks(spark, data_dir,
+                                         out_dir or new_work_dir(spark, "stream_session_checks"))
+
+
+def stream_validate_requests(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    return streams.stream_validate_requests(
+        spark, data_dir, out_dir or new_work_dir(spark, "stream_validate_requests"))
+
+
+def stream_fare_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return streams.stream_fare_history(spark, data_dir,
+                                       out_dir or new_work_dir(spark, "stream_fare_history"))
+
+
+def stream_reservations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return streams.stream_reservations(spark, data_dir,
+                                       out_dir or new_work_dir(spark, "stream_reservations"))
+
+
+def stream_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return streams.stream_audit(spark, data_dir, out_dir or new_work_dir(spark, "stream_audit"))
+
+
+def stream_availability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return streams.stream_availability(spark, data_dir,
+                                       out_dir or new_work_dir(spark, "stream_availability"))

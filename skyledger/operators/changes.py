@@ -31,28 +31,32 @@ class KeyedChange:
     history: DataFrame | None = None
 
 
+def _cols(order: list[str]) -> list[str]:
+    return list(dict.fromkeys([*order, "requested_at", "request_id"]))
+
+
 def _requests(requests: DataFrame, kind: str) -> DataFrame:
     return requests.filter(F.col("kind") == kind).dropDuplicates(["request_id"])
 
 
-def _last_per_key(accepted: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    last = F.max_by(F.struct(*cols), F.struct(*ORDER)).alias("_last")
+def _last_per_key(accepted: DataFrame, key: str, cols: list[str], order=ORDER) -> DataFrame:
+    last = F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")
     return accepted.groupBy(key).agg(last).select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
 
 
-def apply_fare_changes(t: dict, requests: DataFrame) -> KeyedChange:
+def apply_fare_changes(t: dict, requests: DataFrame, order: list[str] = ORDER) -> KeyedChange:
     """Reprice flights; every real change adds a fare-history and a price_updated row.
 
     Outcomes: not_found, invalid (null or negative price), unchanged (equal to the
     fare at that moment), changed.
     """
     flights = t["flights"]
-    r = _requests(requests, "reprice").select(*ORDER, "flight_id", "new_price", "class_id",
-                                              "user_id")
+    r = _requests(requests, "reprice").select(*_cols(order), "flight_id", "new_price",
+                                              "class_id", "user_id")
     r = r.join(flights.select("flight_id", F.col("base_price").alias("_initial"),
                              F.lit(True).alias("_exists")), "flight_id", "left")
     valid = F.col("_exists").isNotNull() & F.col("new_price").isNotNull() & (F.col("new_price") >= 0)
-    r = carry_last(r, F.when(valid, F.struct(F.col("new_price").alias("p"))), ORDER, ["flight_id"],
+    r = carry_last(r, F.when(valid, F.struct(F.col("new_price").alias("p"))), order, ["flight_id"],
                    "_prev")
     old = F.when(F.col("_prev").isNotNull(), F.col("_prev.p")).otherwise(F.col("_initial"))
     r = r.withColumn("old_price", F.when(F.col("_exists").isNotNull(), old))
@@ -62,7 +66,7 @@ def apply_fare_changes(t: dict, requests: DataFrame) -> KeyedChange:
                .otherwise("changed"))
     r = r.withColumn("outcome", outcome)
     changed = r.filter(F.col("outcome") == "changed")
-    last = _last_per_key(changed, "flight_id", ["new_price", "requested_at"])
+    last = _last_per_key(changed, "flight_id", ["new_price", "requested_at"], order)
     table = (flights.join(last, "flight_id", "left")
              .withColumn("base_price", F.when(F.col("requested_at").isNotNull(), F.col("new_price"))
                          .otherwise(F.col("base_price")))
@@ -83,20 +87,21 @@ def apply_fare_changes(t: dict, requests: DataFrame) -> KeyedChange:
     return KeyedChange(outcomes, table, audit, history)
 
 
-def apply_flight_status_changes(t: dict, requests: DataFrame) -> KeyedChange:
+def apply_flight_status_changes(t: dict, requests: DataFrame, order: list[str] = ORDER) -> KeyedChange:
     """Change flight statuses; values outside the status set are invalid.
 
     Outcomes: not_found, invalid, unchanged (same status ignoring case and
     trailing spaces), changed.  Each change is logged as status_changed_to_<new>.
     """
     flights = t["flights"]
-    r = _requests(requests, "flight_status").select(*ORDER, "flight_id", "new_status", "user_id")
+    r = _requests(requests, "flight_status").select(*_cols(order), "flight_id", "new_status",
+                                                    "user_id")
     r = r.join(flights.select("flight_id", F.col("status").alias("_initial"),
                               F.lit(True).alias("_exists")), "flight_id", "left")
     new = canon("new_status")
     valid = F.col("_exists").isNotNull() & new.isin(FLIGHT_STATUSES)
     # The canonical status before a request is that of the last valid request before it.
-    r = carry_last(r, F.when(valid, F.struct(new.alias("s"))), ORDER, ["flight_id"], "_prev_valid")
+    r = carry_last(r, F.when(valid, F.struct(new.alias("s"))), order, ["flight_id"], "_prev_valid")
     current = F.coalesce(F.col("_prev_valid.s"), canon("_initial"))
     outcome = (F.when(F.col("_exists").isNull(), "not_found")
                .when(~F.coalesce(new.isin(FLIGHT_STATUSES), F.lit(False)), "invalid")
@@ -104,13 +109,13 @@ def apply_flight_status_changes(t: dict, requests: DataFrame) -> KeyedChange:
                .otherwise("changed"))
     r = r.withColumn("outcome", outcome)
     # The stored status before a request is that of the last change before it.
-    r = carry_last(r, F.when(F.col("outcome") == "changed", F.struct(new.alias("s"))), ORDER,
+    r = carry_last(r, F.when(F.col("outcome") == "changed", F.struct(new.alias("s"))), order,
                    ["flight_id"], "_prev_changed")
     r = r.withColumn("old_status", F.when(F.col("_exists").isNotNull(),
                                           F.coalesce(F.col("_prev_changed.s"), F.col("_initial"))))
     r = r.withColumn("canon_new", F.when(F.col("outcome") != "invalid", new))
     changed = r.filter(F.col("outcome") == "changed")
-    last = _last_per_key(changed, "flight_id", ["canon_new", "requested_at"])
+    last = _last_per_key(changed, "flight_id", ["canon_new", "requested_at"], order)
     table = (flights.join(last, "flight_id", "left")
              .withColumn("status", F.coalesce("canon_new", "status"))
              .withColumn("updated_at", F.coalesce("requested_at", "updated_at"))
@@ -126,7 +131,7 @@ def apply_flight_status_changes(t: dict, requests: DataFrame) -> KeyedChange:
     return KeyedChange(outcomes, table, audit)
 
 
-def apply_refunds(t: dict, requests: DataFrame) -> KeyedChange:
+def apply_refunds(t: dict, requests: DataFrame, order: list[str] = ORDER) -> KeyedChange:
     """Replace refund amounts; refunds above the paid amount are refused.
 
     Outcomes: not_found, invalid (null or negative), refused, applied.  An
@@ -134,7 +139,8 @@ def apply_refunds(t: dict, requests: DataFrame) -> KeyedChange:
     partially_refunded; a change of canonical status is logged.
     """
     payments = t["payments"]
-    r = _requests(requests, "refund").select(*ORDER, "payment_id", "refund_amount", "user_id")
+    r = _requests(requests, "refund").select(*_cols(order), "payment_id", "refund_amount",
+                                             "user_id")
     r = r.join(payments.select("payment_id", "amount", F.col("payment_status").alias("_initial"),
                                F.lit(True).alias("_exists")), "payment_id", "left")
     outcome = (F.when(F.col("_exists").isNull(), "not_found")
@@ -146,10 +152,11 @@ def apply_refunds(t: dict, requests: DataFrame) -> KeyedChange:
     r = r.withColumn("outcome", outcome) \
         .withColumn("new_status", F.when(F.col("outcome") == "applied", new_status))
     r = carry_last(r, F.when(F.col("outcome") == "applied", F.struct(F.col("new_status").alias("s"))),
-                   ORDER, ["payment_id"], "_prev")
+                   order, ["payment_id"], "_prev")
     r = r.withColumn("old_status", F.coalesce(F.col("_prev.s"), F.col("_initial")))
     applied = r.filter(F.col("outcome") == "applied")
-    last = _last_per_key(applied, "payment_id", ["refund_amount", "new_status", "requested_at"])
+    last = _last_per_key(applied, "payment_id", ["refund_amount", "new_status", "requested_at"],
+                         order)
     table = (payments.join(last.withColumnRenamed("refund_amount", "_refund"), "payment_id", "left")
              .withColumn("refund_amount", F.coalesce("_refund", "refund_amount"))
              .withColumn("payment_status", F.coalesce("new_status", "payment_status"))

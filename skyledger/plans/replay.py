@@ -264,7 +264,8 @@ class Replay:
         accepted = []
         pending = cut(pending)
         success = ["reserved", "booked", "confirmed", "cancelled"]
-        while not pending.isEmpty():
+        while True:
+            # One pass always runs, so the accepted set has its columns even when empty.
             j = (pending.join(seat_state, "seat_id", "left")
                  .join(booking_state, "bkey", "left")
                  .join(refs, "ref", "left"))
@@ -280,7 +281,8 @@ class Replay:
             accepted.append(won)
             seat_state, booking_state, refs = self._apply(won, seat_state, booking_state, refs)
             pending = cut(j.filter(~before & ~at).select(*pending.columns))
-        return settled, accepted
+            if pending.isEmpty():
+                return settled, accepted
 
     def _apply(self, won: DataFrame, seat_state, booking_state, refs):
         """Move seat, booking and reference state past the accepted requests."""
