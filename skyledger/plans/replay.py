@@ -80,12 +80,6 @@ def _distinct_requests(requests: DataFrame, kinds) -> DataFrame:
     return requests.filter(F.col("kind").isin(list(kinds))).dropDuplicates(["request_id"])
 
 
-def seat_lookup(seats: DataFrame) -> DataFrame:
-    """(flight_id, seat number ignoring case and trailing spaces) -> lowest seat_id."""
-    return (seats.groupBy("flight_id", F.upper(F.rtrim("seat_number")).alias("_sn"))
-            .agg(F.min("seat_id").alias("seat_id")))
-
-
 class Replay:
     """One replay of a request batch against the current tables."""
 
@@ -119,15 +113,21 @@ class Replay:
         r = r.withColumn("ref", F.lower("booking_ref"))
         required = ["passenger_id", "flight_id", "seat_number"]
         required += ["method_id"] if cfg.booking_mode else ["booking_ref", "total_price"]
-        known = t["passengers"].select(F.col("passenger_id").alias("_pid"),
-                                       F.lit(True).alias("_pknown")).dropDuplicates(["_pid"])
+        # Every lookup table is first cut down to the keys the requests name, so
+        # a batch touches the rows it needs instead of aggregating whole tables.
+        r = r.withColumn("_sn", F.upper(F.rtrim("seat_number")))
+        known = (t["passengers"].select(F.col("passenger_id").alias("_pid"))
+                 .join(r.select(F.col("passenger_id").alias("_pid")), "_pid", "left_semi")
+                 .distinct().withColumn("_pknown", F.lit(True)))
         r = r.join(known, F.col("passenger_id") == F.col("_pid"), "left").drop("_pid")
         invalid = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
         invalid = invalid | F.col("_pknown").isNull()
-        r = (r.withColumn("_sn", F.upper(F.rtrim("seat_number")))
-             .join(seat_lookup(t["seats"]), ["flight_id", "_sn"], "left").drop("_sn"))
-        seat_attr = t["seats"].select("seat_id", F.col("class_id").alias("seat_class"),
-                                      "extra_price")
+        wanted = r.select("flight_id", "_sn").filter(F.col("_sn").isNotNull())
+        seats = (t["seats"].withColumn("_sn", F.upper(F.rtrim("seat_number")))
+                 .join(wanted, ["flight_id", "_sn"], "left_semi"))
+        lookup = seats.groupBy("flight_id", "_sn").agg(F.min("seat_id").alias("seat_id"))
+        r = r.join(lookup, ["flight_id", "_sn"], "left").drop("_sn")
+        seat_attr = seats.select("seat_id", F.col("class_id").alias("seat_class"), "extra_price")
         r = r.join(seat_attr, "seat_id", "left")
         checks = []
         if cfg.ref_conflict:
@@ -150,7 +150,7 @@ class Replay:
             outcome = outcome.when(cond, name)
         if cfg.check_refs:
             used = (t["bookings"].select(F.lower("booking_ref").alias("ref"))
-                    .filter(F.col("ref").isNotNull()).distinct()
+                    .join(r.select("ref"), "ref", "left_semi").distinct()
                     .withColumn("ref_used", F.lit(True)))
             r = r.join(used, "ref", "left")
         else:
@@ -160,7 +160,8 @@ class Replay:
 
     def _static_booking(self, r: DataFrame, new_booking_seats: DataFrame | None) -> DataFrame:
         t = self.t
-        b = t["bookings"].select(F.col("booking_id").alias("_bid"), F.col("seat_id").alias("_bseat"))
+        b = (t["bookings"].select(F.col("booking_id").alias("_bid"), F.col("seat_id").alias("_bseat"))
+             .join(r.select(F.col("booking_id").alias("_bid")), "_bid", "left_semi"))
         r = r.join(b, F.col("booking_id") == F.col("_bid"), "left")
         seat = F.col("_bseat")
         bkey = F.col("_bid")
@@ -173,8 +174,9 @@ class Replay:
             bkey = F.coalesce(bkey, F.col("_nbkey"))
         r = r.withColumn("seat_id", seat).withColumn("bkey", bkey)
         paid = (t["payments"].filter(canon("payment_status") == "completed")
-                .select(F.col("booking_id").alias("_paid_id")).distinct()
-                .withColumn("paid", F.lit(True)))
+                .select(F.col("booking_id").alias("_paid_id"))
+                .join(r.select(F.col("bkey").alias("_paid_id")), "_paid_id", "left_semi")
+                .distinct().withColumn("paid", F.lit(True)))
         r = r.join(paid, F.col("bkey") == F.col("_paid_id"), "left")
         outcome = F.when(F.col("bkey").isNull(), "not_found")
         return (r.withColumn("paid", F.coalesce("paid", F.lit(False)))
