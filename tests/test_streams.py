@@ -103,3 +103,17 @@ def test_stream_audit_and_availability_run(spark, sf):
     avail = streams.stream_availability(spark, sf, work2)
     seats = spark.read.parquet(os.path.join(work2, "_state", "seats"))
     assert avail.count() > 0 and seats.count() > 0
+
+
+def test_stream_availability_equals_counts_on_final_seats(spark, sf):
+    folder, _ = _split_requests(sf, 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {r.flight_id: r.available_seats for r in
+           streams.stream_availability(spark, folder, work, max_files_per_trigger=1).collect()}
+    _, final_seats, _ = _model(spark, folder)
+    seats = load_tables(spark, sf, "seats")["seats"].select("seat_id", "flight_id").collect()
+    want = {}
+    for s in seats:
+        want.setdefault(s.flight_id, 0)
+        want[s.flight_id] += final_seats[s.seat_id] == "available"
+    assert got and all(got[f] == want.get(f, 0) for f in got)
