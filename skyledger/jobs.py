@@ -537,3 +537,18 @@ def stream_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def stream_availability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return streams.stream_availability(spark, data_dir,
                                        out_dir or new_work_dir(spark, "stream_availability"))
+
+
+# ---------------------------------------------------------------- route and passenger analytics
+
+def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir, "flights", "airports", "seats", "bookings", "payments")
+    return reports.route_performance(t)
+
+
+def passenger_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.passenger_revenue(load_tables(spark, data_dir, "bookings", "payments"))
+
+
+def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.no_show_report(load_tables(spark, data_dir, "bookings", "flights"))

@@ -191,3 +191,53 @@ FROM rep JOIN flights f ON f.flight_id = rep.flight_id
 JOIN airports a ON a.airport_id = f.origin_airport_id
 GROUP BY a.region_id
 """
+
+ROUTE_PERFORMANCE_SQL = f"""
+WITH {_ELIGIBLE},
+  s AS (SELECT flight_id, count(*) AS total_seats,
+               count(*) FILTER (WHERE lower(rtrim(seat_status)) IN ('booked', 'reserved')) AS occ
+        FROM seats GROUP BY flight_id),
+  p AS (SELECT eb.flight_id, sum(ep.amount - ep.refund_amount) AS net
+        FROM eb JOIN ep ON ep.booking_id = eb.booking_id GROUP BY eb.flight_id),
+  r AS (SELECT f.origin_airport_id, f.dest_airport_id, count(*) AS flights,
+               coalesce(sum(s.total_seats), 0) AS seat_rows, coalesce(sum(s.occ), 0) AS occ,
+               coalesce(sum(p.net), 0) AS net
+        FROM flights f LEFT JOIN s ON s.flight_id = f.flight_id
+        LEFT JOIN p ON p.flight_id = f.flight_id
+        GROUP BY f.origin_airport_id, f.dest_airport_id)
+SELECT r.origin_airport_id, r.dest_airport_id, o.city AS origin_city, d.city AS dest_city,
+       CAST(r.flights AS BIGINT) AS flights, CAST(r.seat_rows AS BIGINT) AS seat_rows,
+       CAST(r.occ AS BIGINT) AS occupied_seats,
+       CASE WHEN r.seat_rows > 0 THEN
+         CAST(round(CAST(r.occ AS DECIMAL(18,0)) * 100 / r.seat_rows, 2) AS DECIMAL(5,2)) END
+         AS occupancy_pct,
+       CAST(r.net AS DECIMAL(30,2)) AS net_revenue
+FROM r JOIN airports o ON o.airport_id = r.origin_airport_id
+JOIN airports d ON d.airport_id = r.dest_airport_id
+"""
+
+PASSENGER_REVENUE_SQL = f"""
+WITH {_ELIGIBLE},
+  pb AS (SELECT b.passenger_id, eb.booking_id, sum(ep.amount) AS g, sum(ep.refund_amount) AS r
+         FROM eb JOIN bookings b ON b.booking_id = eb.booking_id
+         LEFT JOIN ep ON ep.booking_id = eb.booking_id
+         GROUP BY b.passenger_id, eb.booking_id)
+SELECT passenger_id, CAST(count(*) AS BIGINT) AS total_bookings,
+       CAST(coalesce(sum(g), 0) AS DECIMAL(20,2)) AS gross_revenue,
+       CAST(coalesce(sum(r), 0) AS DECIMAL(20,2)) AS total_refunds,
+       CAST(coalesce(sum(g), 0) - coalesce(sum(r), 0) AS DECIMAL(21,2)) AS net_revenue
+FROM pb GROUP BY passenger_id
+"""
+
+NO_SHOW_REPORT_SQL = """
+WITH c AS (
+  SELECT flight_id,
+         count(*) FILTER (WHERE lower(rtrim(booking_status)) = 'completed') AS completed,
+         count(*) FILTER (WHERE lower(rtrim(booking_status)) = 'no_show') AS no_shows
+  FROM bookings WHERE lower(rtrim(booking_status)) IN ('completed', 'no_show') GROUP BY flight_id)
+SELECT f.flight_id, f.flight_number, CAST(f.departure_time AS DATE) AS flight_date,
+       CAST(c.completed AS BIGINT) AS completed, CAST(c.no_shows AS BIGINT) AS no_shows,
+       CAST(round(CAST(c.no_shows AS DECIMAL(18,0)) * 100 / (c.completed + c.no_shows), 2)
+            AS DECIMAL(5,2)) AS no_show_pct
+FROM flights f JOIN c ON c.flight_id = f.flight_id
+"""

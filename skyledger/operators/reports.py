@@ -282,3 +282,68 @@ def revenue_by_partition(t: dict) -> DataFrame:
                  F.sum("gross_revenue").cast("decimal(30,2)").alias("gross_revenue"),
                  F.sum("total_refunds").cast("decimal(30,2)").alias("total_refunds"),
                  F.sum("net_revenue").cast("decimal(31,2)").alias("net_revenue")))
+
+
+# ---------------------------------------------------------------- route and passenger analytics
+
+def route_performance(t: dict) -> DataFrame:
+    """Per route (origin and destination airport): flights, seat rows, occupancy and net revenue.
+
+    Seats and payments are first reduced to one row per flight, then summed per
+    route, so a hub route with many flights is still aggregated map-side.
+    Occupancy counts booked and reserved seats over all seat rows of the route.
+    """
+    counts = seat_counts_by_flight(t["seats"]).select(
+        "flight_id", "total_seats", (F.col("booked_seats") + F.col("reserved_seats")).alias("occ"))
+    paid = (_eligible_bookings(t["bookings"]).join(_paid_by_booking(t["payments"]), "booking_id")
+            .groupBy("flight_id").agg(F.sum(F.col("gross") - F.col("refunds")).alias("net")))
+    fl = (t["flights"].select("flight_id", "origin_airport_id", "dest_airport_id")
+          .join(counts, "flight_id", "left").join(paid, "flight_id", "left"))
+    per_route = fl.groupBy("origin_airport_id", "dest_airport_id").agg(
+        F.count("*").alias("flights"),
+        F.coalesce(F.sum("total_seats"), F.lit(0)).alias("seat_rows"),
+        F.coalesce(F.sum("occ"), F.lit(0)).alias("occupied_seats"),
+        F.coalesce(F.sum("net"), F.lit(0)).alias("net_revenue"))
+    return (per_route
+            .join(_airport_city(t["airports"], "origin", "origin_city"), "origin_airport_id")
+            .join(_airport_city(t["airports"], "dest", "dest_city"), "dest_airport_id")
+            .select("origin_airport_id", "dest_airport_id", "origin_city", "dest_city",
+                    F.col("flights").cast("long"), F.col("seat_rows").cast("long"),
+                    F.col("occupied_seats").cast("long"),
+                    F.when(F.col("seat_rows") > 0, _pct(F.col("occupied_seats"), F.col("seat_rows")))
+                    .alias("occupancy_pct"),
+                    F.col("net_revenue").cast("decimal(30,2)").alias("net_revenue")))
+
+
+def passenger_revenue(t: dict) -> DataFrame:
+    """Per passenger: confirmed or completed bookings and what their payments brought in.
+
+    A passenger who books for many others (a group desk) is one hot key; the
+    sums are partial aggregates, so it does not gather in one task.
+    """
+    per_booking = (_eligible_bookings(t["bookings"]).join(
+        t["bookings"].select("booking_id", "passenger_id"), "booking_id")
+        .join(_paid_by_booking(t["payments"]), "booking_id", "left"))
+    return (per_booking.groupBy("passenger_id")
+            .agg(F.count("*").alias("total_bookings"),
+                 F.coalesce(F.sum("gross"), F.lit(0)).alias("g"),
+                 F.coalesce(F.sum("refunds"), F.lit(0)).alias("r"))
+            .select("passenger_id", F.col("total_bookings").cast("long"),
+                    F.col("g").cast("decimal(20,2)").alias("gross_revenue"),
+                    F.col("r").cast("decimal(20,2)").alias("total_refunds"),
+                    (F.col("g") - F.col("r")).cast("decimal(21,2)").alias("net_revenue")))
+
+
+def no_show_report(t: dict) -> DataFrame:
+    """Per flight with finished bookings: completed, no-shows and the no-show share."""
+    st = canon("booking_status")
+    per_flight = (t["bookings"].filter(st.isin("completed", "no_show"))
+                  .groupBy("flight_id")
+                  .agg(F.count_if(st == "completed").alias("completed"),
+                       F.count_if(st == "no_show").alias("no_shows")))
+    fl = t["flights"].select("flight_id", "flight_number", "departure_time")
+    return (fl.join(per_flight, "flight_id")
+            .select("flight_id", "flight_number", F.to_date("departure_time").alias("flight_date"),
+                    F.col("completed").cast("long"), F.col("no_shows").cast("long"),
+                    _pct(F.col("no_shows"), F.col("completed") + F.col("no_shows"))
+                    .alias("no_show_pct")))

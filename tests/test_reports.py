@@ -20,6 +20,9 @@ CASES = [
     ("revenue_per_flight_all", report_sql.REVENUE_PER_FLIGHT_ALL_SQL, True),
     ("revenue_report", report_sql.REVENUE_REPORT_SQL, False),
     ("revenue_by_partition", report_sql.REVENUE_BY_PARTITION_SQL, False),
+    ("route_performance", report_sql.ROUTE_PERFORMANCE_SQL, False),
+    ("passenger_revenue", report_sql.PASSENGER_REVENUE_SQL, False),
+    ("no_show_report", report_sql.NO_SHOW_REPORT_SQL, False),
 ]
 
 
