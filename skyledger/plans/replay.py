@@ -87,14 +87,26 @@ class Replay:
         self.t = t
         self.cfg = cfg
         self.requests = _distinct_requests(requests, cfg.kinds)
+        self._requests_base = None
 
     # ------------------------------------------------------------ static pass
 
+    def _base(self) -> DataFrame:
+        """The distinct requests with their order key, materialized once per replay."""
+        if self._requests_base is None:
+            cfg = self.cfg
+            r = (self.requests
+                 .withColumn("o", F.struct(F.col(cfg.time_col).alias("t"),
+                                           F.col("request_id").alias("id")))
+                 .withColumn("ts", F.col("requested_at"))
+                 .withColumn("ref", F.lower("booking_ref"))
+                 .withColumn("_sn", F.upper(F.rtrim("seat_number"))))
+            self._requests_base = cut(r)
+        return self._requests_base
+
     def _static(self, new_booking_seats: DataFrame | None) -> DataFrame:
-        cfg, t = self.cfg, self.t
-        r = self.requests.withColumn("o", F.struct(F.col(cfg.time_col).alias("t"),
-                                                   F.col("request_id").alias("id")))
-        r = r.withColumn("ts", F.col("requested_at"))
+        cfg = self.cfg
+        r = self._base()
         parts = []
         if "reserve" in cfg.kinds:
             parts.append(self._static_reserve(r.filter(F.col("kind") == "reserve")))
@@ -106,41 +118,44 @@ class Replay:
         for name, typ in (("seat_class", "smallint"), ("extra_price", "decimal(8,2)")):
             if name not in out.columns:
                 out = out.withColumn(name, F.lit(None).cast(typ))
-        return out
+        return out.drop("_sn")
 
     def _static_reserve(self, r: DataFrame) -> DataFrame:
+        """Outcomes of reserve requests that no other request can change.
+
+        Every lookup table is first cut down to the keys the (materialized)
+        requests name, so a batch reads the rows it needs instead of
+        aggregating whole tables.
+        """
         cfg, t = self.cfg, self.t
-        r = r.withColumn("ref", F.lower("booking_ref"))
         required = ["passenger_id", "flight_id", "seat_number"]
         required += ["method_id"] if cfg.booking_mode else ["booking_ref", "total_price"]
-        # Every lookup table is first cut down to the keys the requests name, so
-        # a batch touches the rows it needs instead of aggregating whole tables.
-        r = r.withColumn("_sn", F.upper(F.rtrim("seat_number")))
-        known = (t["passengers"].select(F.col("passenger_id").alias("_pid"))
-                 .join(r.select(F.col("passenger_id").alias("_pid")), "_pid", "left_semi")
+        known = (t["passengers"].select("passenger_id")
+                 .join(r.select("passenger_id"), "passenger_id", "left_semi")
                  .distinct().withColumn("_pknown", F.lit(True)))
-        r = r.join(known, F.col("passenger_id") == F.col("_pid"), "left").drop("_pid")
-        invalid = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        invalid = invalid | F.col("_pknown").isNull()
         wanted = r.select("flight_id", "_sn").filter(F.col("_sn").isNotNull())
         seats = (t["seats"].withColumn("_sn", F.upper(F.rtrim("seat_number")))
                  .join(wanted, ["flight_id", "_sn"], "left_semi"))
         lookup = seats.groupBy("flight_id", "_sn").agg(F.min("seat_id").alias("seat_id"))
-        r = r.join(lookup, ["flight_id", "_sn"], "left").drop("_sn")
         seat_attr = seats.select("seat_id", F.col("class_id").alias("seat_class"), "extra_price")
-        r = r.join(seat_attr, "seat_id", "left")
+        out = (r.join(known, "passenger_id", "left")
+               .join(lookup, ["flight_id", "_sn"], "left")
+               .join(seat_attr, "seat_id", "left"))
+        invalid = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+        invalid = invalid | F.col("_pknown").isNull()
         checks = []
         if cfg.ref_conflict:
-            seat_key = F.struct("flight_id", F.upper(F.rtrim("seat_number")))
+            seat_key = F.struct("flight_id", "_sn")
             conflicts = (r.filter(F.col("ref").isNotNull())
                          .groupBy("ref").agg(F.count_distinct(seat_key).alias("_nseat"))
                          .filter("_nseat > 1").select("ref", F.lit(True).alias("_conflict")))
-            r = r.join(conflicts, "ref", "left")
+            out = out.join(conflicts, "ref", "left")
             checks.append((F.col("_conflict").isNotNull(), "ref_conflict"))
         checks += [(invalid, "invalid"), (F.col("seat_id").isNull(), "seat_not_found")]
         if cfg.departed_check:
-            dep = t["flights"].select("flight_id", "departure_time")
-            r = r.join(dep, "flight_id", "left")
+            dep = (t["flights"].select("flight_id", "departure_time")
+                   .join(r.select("flight_id"), "flight_id", "left_semi"))
+            out = out.join(dep, "flight_id", "left")
             checks.append((F.col("requested_at") >= F.col("departure_time"), "departed"))
         if cfg.booking_mode:
             checks.append((F.col("class_id").isNotNull()
@@ -152,34 +167,37 @@ class Replay:
             used = (t["bookings"].select(F.lower("booking_ref").alias("ref"))
                     .join(r.select("ref"), "ref", "left_semi").distinct()
                     .withColumn("ref_used", F.lit(True)))
-            r = r.join(used, "ref", "left")
+            out = out.join(used, "ref", "left")
         else:
-            r = r.withColumn("ref_used", F.lit(None).cast("boolean"))
-        return r.withColumn("static_outcome", outcome).withColumn("bkey", F.lit(None).cast("long")) \
-            .withColumn("paid", F.lit(None).cast("boolean"))
+            out = out.withColumn("ref_used", F.lit(None).cast("boolean"))
+        return (out.withColumn("static_outcome", outcome)
+                .withColumn("bkey", F.lit(None).cast("long"))
+                .withColumn("paid", F.lit(None).cast("boolean")))
 
     def _static_booking(self, r: DataFrame, new_booking_seats: DataFrame | None) -> DataFrame:
+        """Confirm and cancel requests resolved to their booking and seat."""
         t = self.t
         b = (t["bookings"].select(F.col("booking_id").alias("_bid"), F.col("seat_id").alias("_bseat"))
              .join(r.select(F.col("booking_id").alias("_bid")), "_bid", "left_semi"))
-        r = r.join(b, F.col("booking_id") == F.col("_bid"), "left")
+        paid = (t["payments"].filter(canon("payment_status") == "completed")
+                .select(F.col("booking_id").alias("_paid_id"))
+                .join(r.select(F.col("booking_id").alias("_paid_id")), "_paid_id", "left_semi")
+                .distinct().withColumn("paid", F.lit(True)))
+        out = r.join(b, F.col("booking_id") == F.col("_bid"), "left")
         seat = F.col("_bseat")
         bkey = F.col("_bid")
         if new_booking_seats is not None:
             nb = new_booking_seats.select(F.col("booking_id").alias("_nbid"),
                                           F.col("bkey").alias("_nbkey"),
                                           F.col("seat_id").alias("_nbseat"))
-            r = r.join(nb, F.col("booking_id") == F.col("_nbid"), "left")
+            out = out.join(nb, F.col("booking_id") == F.col("_nbid"), "left")
             seat = F.coalesce(seat, F.col("_nbseat"))
             bkey = F.coalesce(bkey, F.col("_nbkey"))
-        r = r.withColumn("seat_id", seat).withColumn("bkey", bkey)
-        paid = (t["payments"].filter(canon("payment_status") == "completed")
-                .select(F.col("booking_id").alias("_paid_id"))
-                .join(r.select(F.col("bkey").alias("_paid_id")), "_paid_id", "left_semi")
-                .distinct().withColumn("paid", F.lit(True)))
-        r = r.join(paid, F.col("bkey") == F.col("_paid_id"), "left")
+        out = out.withColumn("seat_id", seat).withColumn("bkey", bkey)
+        # Payments belong to existing bookings only; a booking made in the batch is unpaid.
+        out = out.join(paid, F.col("_bid") == F.col("_paid_id"), "left")
         outcome = F.when(F.col("bkey").isNull(), "not_found")
-        return (r.withColumn("paid", F.coalesce("paid", F.lit(False)))
+        return (out.withColumn("paid", F.coalesce("paid", F.lit(False)))
                 .withColumn("static_outcome", outcome)
                 .withColumn("ref", F.lit(None).cast("string"))
                 .withColumn("ref_used", F.lit(None).cast("boolean")))
@@ -188,9 +206,11 @@ class Replay:
 
     def _initial_state(self, pending: DataFrame):
         t = self.t
-        seats_involved = pending.select("seat_id").distinct()
-        seats = (t["seats"].join(seats_involved, "seat_id", "left_semi")
-                 .select("seat_id", canon("seat_status").alias("st")))
+        seats_involved = pending.select("seat_id").filter(F.col("seat_id").isNotNull()).distinct()
+        # Every involved seat id gets a state row, also one that only bookings name.
+        seats = seats_involved.join(
+            t["seats"].join(seats_involved, "seat_id", "left_semi")
+            .select("seat_id", canon("seat_status").alias("st")), "seat_id", "left")
         counts = (t["bookings"].join(seats_involved, "seat_id", "left_semi")
                   .groupBy("seat_id")
                   .agg(F.count_if(canon("booking_status") == "reserved").alias("n_res"),

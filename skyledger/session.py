@@ -25,20 +25,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() write below ``spark.checkpoint.dir``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job, below the shared root."""
     return os.path.join(checkpoint_root(spark), "skyledger", job, uuid.uuid4().hex)
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably and drop its lineage (survives executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a table in the shared folder and read it back.
+
+    This drops the lineage (a lost executor never recomputes earlier stages)
+    and also the plan's accumulated constraints, which an iterative job would
+    otherwise carry from round to round until planning itself gets slow.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "skyledger", "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -157,3 +157,22 @@ def test_reserve_reference_taken_on_another_seat(spark):
     assert got == {k: (v[0], v[1]) for k, v in want.items()}
     assert [got[i][0] for i in (1, 2, 3, 4, 5)] == ["reserved", "duplicate_ref", "duplicate_ref",
                                                      "reserved", "invalid"]
+
+
+def test_cancel_on_a_seat_missing_from_seats_counts_its_bookings(spark):
+    # Made-up case: booking 101 (cancelled) and a new live booking share seat 99,
+    # which is not in the seats table; cancelling the live one breaks the seat key.
+    t = _made_up_tables(spark)
+    extra = t["bookings"].filter("booking_id = 101").selectExpr(
+        "102 AS booking_id", "'REFA0003' AS booking_ref", *[c for c in t["bookings"].columns
+                                                            if c not in ("booking_id", "booking_ref")])
+    extra = extra.withColumn("booking_status", F.lit("reserved"))
+    t["bookings"] = (t["bookings"].unionByName(extra.select(*t["bookings"].columns))
+                     .withColumn("seat_id", F.when(F.col("booking_id").isin(101, 102), F.lit(99))
+                                 .otherwise(F.col("seat_id"))))
+    reqs = [_req(1, 1, "cancel", booking_id=102)]
+    t["change_requests"] = spark.createDataFrame([tuple(r.values()) for r in reqs],
+                                                 SCHEMAS["change_requests"])
+    got = {r.request_id: r.outcome for r in bookings.cancel_bookings(t, t["change_requests"]).outcomes.collect()}
+    want, _, _ = replay_model(_model_inputs(t), _rows(t["change_requests"]), ("cancel",))
+    assert got == {k: v[0] for k, v in want.items()} == {1: "duplicate_key"}
