@@ -40,6 +40,8 @@ from skyledger.session import cut
 
 TERMINAL = ["cancelled", "completed", "no_show"]
 
+STATE_CUT_EVERY = 4
+
 CANCEL_OK = "OK: booking cancelled"
 CANCEL_REFUSED = "ERROR: booking cannot be cancelled"
 
@@ -286,7 +288,9 @@ class Replay:
         accepted = []
         pending = cut(pending)
         success = ["reserved", "booked", "confirmed", "cancelled"]
+        rounds = 0
         while True:
+            rounds += 1
             # One pass always runs, so the accepted set has its columns even when empty.
             j = (pending.join(seat_state, "seat_id", "left")
                  .join(booking_state, "bkey", "left")
@@ -299,10 +303,14 @@ class Replay:
             before = F.col("front").isNull() | (F.col("o") < F.col("front"))
             at = (F.col("o") == F.col("front")) & ~F.col("blocked")
             settled.append(j.filter(before).withColumn("outcome", F.col("would")))
-            won = cut(j.filter(at).withColumn("outcome", F.col("would")))
+            won = j.filter(at).withColumn("outcome", F.col("would"))
             accepted.append(won)
             seat_state, booking_state, refs = self._apply(won, seat_state, booking_state, refs)
-            pending = cut(j.filter(~before & ~at).select(*pending.columns))
+            if rounds % STATE_CUT_EVERY == 0:
+                # The state tables are small; materialize them now and then so
+                # their plans stay short.
+                seat_state, booking_state, refs = cut(seat_state), cut(booking_state), cut(refs)
+            pending = j.filter(~before & ~at).select(*pending.columns)
             if pending.isEmpty():
                 return settled, accepted
 
@@ -336,7 +344,7 @@ class Replay:
         new_refs = refs.unionByName(
             w.filter((F.col("kind") == "reserve") & F.col("ref").isNotNull())
             .select("ref", F.col("o").alias("ref_o")))
-        return cut(ss), cut(bs), cut(new_refs)
+        return ss, bs, new_refs
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -366,8 +374,8 @@ def replay(t: dict, requests: DataFrame, cfg: ReplayConfig) -> ReplayResult:
                           .select("request_id", "o", "seat_id"), ["o"], name="rank")
         new = cut(new.withColumn("booking_id", F.col("rank") + F.lit(max_booking)))
         out = cut(_union(settled + [acc]))
-        refs_now = cut(new.join(named, "booking_id", "left_semi")
-                       .select("booking_id", (-F.col("request_id")).alias("bkey"), "seat_id"))
+        refs_now = (new.join(named, "booking_id", "left_semi")
+                    .select("booking_id", (-F.col("request_id")).alias("bkey"), "seat_id"))
         if mapping is None:
             if refs_now.isEmpty():
                 break
