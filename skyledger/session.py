@@ -41,3 +41,22 @@ def cut(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_root(spark), "skyledger", "stages", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def recommended_settings(executor_cores_total: int) -> dict[str, str]:
+    """Session settings suited to these jobs on a cluster with the given total cores.
+
+    Adaptive execution re-plans joins with runtime sizes (broadcast only when a
+    side turns out small), coalesces small shuffle partitions and splits skewed
+    ones, which is what keeps hot flights, passengers and users from piling up
+    in one task.  Pass them to ``SparkSession.builder.config``.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(max(200, executor_cores_total * 3)),
+        "spark.sql.session.timeZone": "UTC",
+    }
