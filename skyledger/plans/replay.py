@@ -1,6 +1,6 @@
 """Ordered replay of reserve, confirm and cancel requests, in parallel rounds.
 
-The contract of a batch is that its result equals applying the requests one at
+A batch must give the same result as applying its requests one at
 a time in processing order.  Requests only interact through the seat they touch
 (its status and the statuses of the bookings on it) and through booking
 references, which must stay unique.  So the replay works per seat, in rounds:
