@@ -117,3 +117,24 @@ def test_stream_availability_equals_counts_on_final_seats(spark, sf):
         want.setdefault(s.flight_id, 0)
         want[s.flight_id] += final_seats[s.seat_id] == "available"
     assert got and all(got[f] == want.get(f, 0) for f in got)
+
+
+def test_stream_audit_equals_batch_changes_in_arrival_order(spark, sf):
+    from skyledger.plans.replay import ReplayConfig, replay
+    folder, _ = _split_requests(sf, 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = ["request_id", "entity_type", "entity_id", "action", "old_value", "new_value",
+            "user_id", "created_at"]
+    got = sorted(tuple(r) for r in streams.stream_audit(spark, folder, work, max_files_per_trigger=1)
+                 .select(*cols).collect())
+    t = load_tables(spark, sf, "change_requests", "seats", "bookings", "payments", "passengers",
+                    "flights")
+    order = ["received_at", "request_id"]
+    res = replay(t, t["change_requests"], ReplayConfig(time_col="received_at", departed_check=True))
+    fare = changes.apply_fare_changes(t, t["change_requests"], order)
+    status = changes.apply_flight_status_changes(dict(t, flights=fare.table), t["change_requests"],
+                                                 order)
+    refund = changes.apply_refunds(t, t["change_requests"], order)
+    want = sorted(tuple(r) for part in (res.audit, fare.audit, status.audit, refund.audit)
+                  for r in part.select(*cols).collect())
+    assert got == want
