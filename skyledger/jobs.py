@@ -373,6 +373,7 @@ def audit_payment_status(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- loads and layout
 
 RESERVATION_DATABASE = "reservations"
+LAYOUT_DATABASE = "reservations_layout"
 DEFAULTS_NOW = dt.datetime(2026, 6, 22)
 DELETE_BEFORE = dt.datetime(2026, 1, 1)
 
@@ -465,7 +466,9 @@ def write_clustered_tables(spark: SparkSession, data_dir: str,
     out_dir = out_dir or new_work_dir(spark, "write_clustered_tables")
     t = load_tables(spark, data_dir, "flights", "seats", "bookings", "payments", "audit_logs",
                     "user_sessions")
-    return layout.write_clustered(t, out_dir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return layout.write_clustered(t, out_dir).unionByName(
+        layout.write_bucketed(t, LAYOUT_DATABASE, os.path.join(out_dir, "bucketed"), buckets))
 
 
 def delete_flights(spark: SparkSession, data_dir: str, before=DELETE_BEFORE,

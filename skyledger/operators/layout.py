@@ -77,3 +77,24 @@ def write_clustered(t: dict, location: str, buckets: int | None = None) -> DataF
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def write_bucketed(t: dict, database: str, location: str, buckets: int) -> DataFrame:
+    """Save bookings and payments as catalog tables bucketed and sorted by booking_id.
+
+    Both tables use the same bucket count on the join key, so joining payments
+    to bookings (revenue, history) reads matching buckets side by side with no
+    shuffle.  Returns one row per table with its row count.
+    """
+    spark = next(iter(t.values())).sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    rows = []
+    for name in ("bookings", "payments"):
+        (t[name].write.mode("overwrite").bucketBy(buckets, "booking_id").sortBy("booking_id")
+         .option("path", os.path.join(location, f"{name}_by_booking"))
+         .saveAsTable(f"{database}.{name}_by_booking"))
+        rows.append(spark.table(f"{database}.{name}_by_booking").agg(F.count("*").alias("rows"))
+                    .select(F.lit(f"{name}_by_booking").alias("table_name"), "rows",
+                            F.lit("").alias("partitioned_by"),
+                            F.lit(f"bucketed:{buckets}:booking_id").alias("clustered_by")))
+    return rows[0].unionByName(rows[1])

@@ -88,4 +88,22 @@ def test_other_load_jobs_run(spark, sf):
     assert jobs.read_typed_tables(spark, sf).count() == 12
     row = jobs.append_rows_strict(spark, sf).first()
     assert row.batch_rows > 0 and row.committed == (row.violations == 0)
-    assert jobs.write_clustered_tables(spark, sf).count() == 6
+    assert jobs.write_clustered_tables(spark, sf).count() == 8
+
+
+def test_bucketed_bookings_and_payments_join_without_shuffle(spark, sf):
+    import contextlib
+    import io
+    jobs.write_clustered_tables(spark, sf)
+    b = spark.table("reservations_layout.bookings_by_booking")
+    p = spark.table("reservations_layout.payments_by_booking")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            b.join(p, "booking_id").explain()
+        plan = buf.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
