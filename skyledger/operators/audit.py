@@ -8,6 +8,8 @@ repeated rows are exact copies, and keep each log id once.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,11 +150,35 @@ def audit_trail(t: dict, entity_type: str | None = None, entity_id: int | None =
             .orderBy(F.col("log_id").desc()))
 
 
+def _local_top_ids(n: int):
+    def top(batches):
+        best = np.array([], dtype="int64")
+        for pdf in batches:
+            ids = pdf["log_id"].dropna().to_numpy(dtype="int64")
+            best = np.unique(np.concatenate([best, ids]))[-n:]
+        yield pd.DataFrame({"log_id": best})
+    return top
+
+
+def top_distinct_ids(df: DataFrame, n: int) -> DataFrame:
+    """The ``n`` highest distinct log ids without shuffling the whole column.
+
+    Each partition keeps only its own ``n`` highest distinct ids (copies of one
+    row collapse locally), so at most ``n`` ids per partition move on.
+    """
+    local = df.select("log_id").mapInPandas(_local_top_ids(n), "log_id long")
+    return local.distinct().orderBy(F.col("log_id").desc()).limit(n)
+
+
 def latest_audit_rows(t: dict, n: int = 10) -> DataFrame:
     """The ``n`` highest log ids, each once, newest first (write order)."""
     log = t["audit_logs"]
-    top = log.select("log_id").distinct().orderBy(F.col("log_id").desc()).limit(n)
-    return (distinct_log(log.join(F.broadcast(top), "log_id", "left_semi"))
+    top = top_distinct_ids(log, n)
+    # The smallest wanted id bounds the scan: log ids grow with write order, so
+    # this filter lets Parquet skip nearly every row group of a large log.
+    floor = top.agg(F.min("log_id")).first()[0]
+    recent = log.filter(F.col("log_id") >= F.lit(floor if floor is not None else 0))
+    return (distinct_log(recent.join(F.broadcast(top), "log_id", "left_semi"))
             .select("log_id", "user_id", "action", "entity_type", "entity_id", "old_value",
                     "new_value", "created_at")
             .orderBy(F.col("log_id").desc()))

@@ -55,3 +55,16 @@ def test_audit_trail_filters_and_unpacks(spark):
     assert got[0].old_fields is None and got[0].valid_json
     only = audit.audit_trail({"audit_logs": log}, entity_type="flight", entity_id=5).collect()
     assert [r.log_id for r in only] == [1]
+
+
+def test_latest_rows_with_many_copies_of_the_newest_row(spark):
+    # Made-up log: the newest row is copied 500 times across partitions.
+    from skyledger.model import SCHEMAS
+    ts = dt.datetime(2026, 1, 1)
+    rows = [(i, None, "login", "user", i, None, None, None, None, ts) for i in range(1, 1000)]
+    rows += [(1000, None, "login", "user", 1000, None, None, None, None, ts)] * 500
+    log = spark.createDataFrame(rows, SCHEMAS["audit_logs"]).repartition(7)
+    got = [r.log_id for r in audit.latest_audit_rows({"audit_logs": log}, 3).collect()]
+    assert got == [1000, 999, 998]
+    empty = spark.createDataFrame([], SCHEMAS["audit_logs"])
+    assert audit.latest_audit_rows({"audit_logs": empty}, 3).count() == 0
