@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from skyledger import jobs
 from skyledger.operators import audit, audit_sql

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import jobs
 from skyledger.model import SCHEMAS
 from skyledger.operators import bookings
 from skyledger.sources.tables import load_tables

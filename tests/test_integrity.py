@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger import jobs
 from skyledger.operators import integrity, integrity_sql

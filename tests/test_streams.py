@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from skyledger import jobs
 from skyledger.operators import access, changes
