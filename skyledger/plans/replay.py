@@ -260,9 +260,17 @@ class Replay:
         return ((F.col("kind") == "reserve") & (F.col("st") == "available")
                 & ~F.coalesce(F.col("ref_used"), F.lit(False)))
 
-    def _blocked(self, j: DataFrame) -> DataFrame:
-        """Flag reserves whose reference is on an earlier pending request of another seat."""
+    def _shared_refs(self, pending: DataFrame) -> bool:
+        """Whether any reference is named by pending reserves for different seats."""
         if not self.cfg.check_refs or self.cfg.ref_conflict:
+            return False
+        return not (pending.filter((F.col("kind") == "reserve") & F.col("ref").isNotNull())
+                    .groupBy("ref").agg(F.count_distinct("seat_id").alias("n"))
+                    .filter("n > 1").isEmpty())
+
+    def _blocked(self, j: DataFrame, shared: bool) -> DataFrame:
+        """Flag reserves whose reference is on an earlier pending request of another seat."""
+        if not shared:
             return j.withColumn("blocked", F.lit(False))
         res = j.filter((F.col("kind") == "reserve") & F.col("ref").isNotNull())
         per_seat = res.groupBy("ref", "seat_id").agg(F.min("o").alias("so"))
@@ -287,6 +295,9 @@ class Replay:
         seat_state, booking_state, refs = self._initial_state(pending)
         accepted = []
         pending = cut(pending)
+        # References shared across seats are the only link between seats; when
+        # there is none, no request ever waits for another seat.
+        shared = self._shared_refs(pending)
         success = ["reserved", "booked", "confirmed", "cancelled"]
         rounds = 0
         while True:
@@ -296,7 +307,7 @@ class Replay:
                  .join(booking_state, "bkey", "left")
                  .join(refs, "ref", "left"))
             j = j.withColumn("would", self._would())
-            j = self._blocked(j)
+            j = self._blocked(j, shared)
             stop = F.col("would").isin(success) | F.col("blocked")
             frontier = (j.filter(stop).groupBy("seat_id").agg(F.min("o").alias("front")))
             j = cut(j.join(frontier, "seat_id", "left"))
