@@ -172,3 +172,46 @@ def apply_refunds(t: dict, requests: DataFrame, order: list[str] = ORDER) -> Key
                      "user_id", F.col("requested_at").alias("created_at")))
     outcomes = r.select("request_id", "payment_id", "outcome", "new_status")
     return KeyedChange(outcomes, table, audit)
+
+
+def update_rows(table: DataFrame, key: str, updates: DataFrame, now=None,
+                guard: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Keyed update: set the columns ``updates`` carries on the rows with its keys.
+
+    ``updates`` holds ``key`` and the new values (one row per key).  ``guard``
+    is an optional condition on the current row (columns of ``table``) that
+    must hold for the update to apply.  A row counts as changed only when a
+    value really differs (null-safe); changed rows get ``updated_at = now``
+    when the table has that column.  Returns (new table, per-key flags with
+    ``matched``, ``applied`` and ``changed``).
+    """
+    cols = [c for c in updates.columns if c != key]
+    u = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
+        .withColumn("_matched_update", F.lit(True))
+    joined = table.join(u, key, "left")
+    ok = F.col("_matched_update").isNotNull()
+    if guard is not None:
+        ok = ok & F.coalesce(guard, F.lit(False))
+    differs = F.lit(False)
+    for c in cols:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+    joined = joined.withColumn("_applied", ok).withColumn("_changed", ok & differs)
+    new_cols = []
+    for c in table.columns:
+        if c in cols:
+            new_cols.append(F.when(F.col("_applied"), F.col(f"_new_{c}")).otherwise(F.col(c))
+                            .cast(dict(table.dtypes)[c]).alias(c))
+        elif c == "updated_at" and now is not None:
+            new_cols.append(F.when(F.col("_changed"), F.lit(now).cast("timestamp_ntz"))
+                            .otherwise(F.col(c)).alias(c))
+        else:
+            new_cols.append(F.col(c))
+    new_table = joined.select(*new_cols)
+    flags = (updates.select(key).join(
+        joined.filter(F.col("_matched_update").isNotNull())
+        .select(key, F.col("_applied").alias("applied"), F.col("_changed").alias("changed")),
+        key, "left")
+        .select(key, F.col("applied").isNotNull().alias("matched"),
+                F.coalesce("applied", F.lit(False)).alias("applied"),
+                F.coalesce("changed", F.lit(False)).alias("changed")))
+    return new_table, flags

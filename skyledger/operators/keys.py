@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import model
 from skyledger.functions import canon
 
 
@@ -74,22 +75,33 @@ def delete_passengers(t: dict, targets: DataFrame) -> tuple[DataFrame, dict]:
     return res, new
 
 
+def rekey_rows(t: dict, table: str, mapping: DataFrame) -> dict:
+    """Change the primary keys of ``table`` and carry them to every referencing column.
+
+    ``mapping`` has columns (old_id, new_id); keys not in it stay as they are.
+    Every reference of the model whose parent is ``table`` is followed, so
+    each child column that names an old key gets the new one.  Returns the
+    changed tables.
+    """
+    key = model.first_column(table)
+    m = mapping.select("old_id", "new_id")
+    parent = t[table]
+    out = {table: (parent.join(m, parent[key] == m["old_id"], "left")
+                   .withColumn(key, F.coalesce("new_id", key)).select(*parent.columns))}
+    for ref in model.REFERENCES:
+        if ref.parent != table or ref.child not in t:
+            continue
+        child = out.get(ref.child, t[ref.child])
+        mm = m.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
+        out[ref.child] = (child.join(mm, child[ref.column] == mm["_old"], "left")
+                          .withColumn(ref.column, F.coalesce("_new", ref.column))
+                          .select(*child.columns))
+    return out
+
+
 def rekey_airports(t: dict, mapping: DataFrame) -> dict:
     """Give airports new ids and carry them to flights' origin and destination.
 
     ``mapping`` has columns (old_id, new_id); ids not in it stay as they are.
     """
-    m = mapping.select("old_id", "new_id")
-    airports = t["airports"]
-    new_airports = (airports.join(m, airports["airport_id"] == m["old_id"], "left")
-                    .withColumn("airport_id", F.coalesce("new_id", "airport_id"))
-                    .select(*airports.columns))
-    fl = t["flights"]
-    o = m.select(F.col("old_id").alias("_o_old"), F.col("new_id").alias("_o_new"))
-    d = m.select(F.col("old_id").alias("_d_old"), F.col("new_id").alias("_d_new"))
-    new_flights = (fl.join(o, fl["origin_airport_id"] == o["_o_old"], "left")
-                   .join(d, fl["dest_airport_id"] == d["_d_old"], "left")
-                   .withColumn("origin_airport_id", F.coalesce("_o_new", "origin_airport_id"))
-                   .withColumn("dest_airport_id", F.coalesce("_d_new", "dest_airport_id"))
-                   .select(*fl.columns))
-    return {"airports": new_airports, "flights": new_flights}
+    return rekey_rows(t, "airports", mapping)

@@ -107,3 +107,36 @@ def test_bucketed_bookings_and_payments_join_without_shuffle(spark, sf):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_update_rows_guard_and_changed_flag(spark):
+    import datetime as dt
+    from skyledger.operators.changes import update_rows
+    # Made-up payments and updates for the test.
+    table = spark.createDataFrame(
+        [(1, "completed", 10.0, dt.datetime(2026, 1, 1)), (2, "pending", 5.0, dt.datetime(2026, 1, 1)),
+         (3, "completed", 7.0, dt.datetime(2026, 1, 1))],
+        "payment_id long, payment_status string, refund_amount double, updated_at timestamp_ntz")
+    updates = spark.createDataFrame([(1, "refunded"), (2, "refunded"), (3, "completed"), (9, "x")],
+                                    "payment_id long, payment_status string")
+    now = dt.datetime(2026, 6, 1)
+    new, flags = update_rows(table, "payment_id", updates, now,
+                             guard=F.col("payment_status") == "completed")
+    rows = {r.payment_id: (r.payment_status, r.updated_at) for r in new.collect()}
+    assert rows == {1: ("refunded", now), 2: ("pending", dt.datetime(2026, 1, 1)),
+                    3: ("completed", dt.datetime(2026, 1, 1))}
+    got = {r.payment_id: (r.matched, r.applied, r.changed) for r in flags.collect()}
+    assert got == {1: (True, True, True), 2: (True, False, False), 3: (True, True, False),
+                   9: (False, False, False)}
+
+
+def test_rekey_rows_follows_every_reference(spark, sf):
+    t = load_tables(spark, sf, "airports", "flights")
+    mapping = t["airports"].select(F.col("airport_id").alias("old_id"),
+                                   (F.col("airport_id") * 2 + 100000).alias("new_id"))
+    from skyledger.operators.keys import rekey_rows
+    new = rekey_rows(t, "airports", mapping)
+    assert new["flights"].join(new["airports"], new["flights"]["origin_airport_id"]
+                               == new["airports"]["airport_id"]).count() == \
+        t["flights"].join(t["airports"], t["flights"]["origin_airport_id"]
+                          == t["airports"]["airport_id"]).count()
