@@ -7,6 +7,8 @@ the new key to every referencing column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,69 @@ def rekey_airports(t: dict, mapping: DataFrame) -> dict:
     ``mapping`` has columns (old_id, new_id); ids not in it stay as they are.
     """
     return rekey_rows(t, "airports", mapping)
+
+
+def delete_rows(t: dict, table: str, keys: DataFrame) -> dict:
+    """Delete rows of ``table`` by primary key, following every reference action.
+
+    Starting from the target rows, cascading children are gathered level by
+    level (each carrying the target it descends from); a restricting child
+    anywhere below blocks its target, and set-null children of deleted rows
+    lose the reference.  Returns a dict with ``outcomes`` (target key,
+    ``blocked``), ``removed`` (table_name, target key, rows removed), and the
+    new tables under their own names.
+    """
+    pk = model.first_column(table)
+    roots = keys.select(F.col(pk).alias("_root")).distinct()
+    level = {table: t[table].join(roots, t[table][pk] == roots["_root"])}
+    found = dict(level)
+    blockers, nulls = [], []
+    while level:
+        nxt = {}
+        for parent, rows in level.items():
+            ppk = model.first_column(parent)
+            reached = rows.select(F.col(ppk).alias("_pk"), "_root")
+            for ref in model.REFERENCES:
+                if ref.parent != parent or ref.child not in t:
+                    continue
+                child = t[ref.child]
+                hit = child.join(reached, child[ref.column] == reached["_pk"]).drop("_pk")
+                if ref.on_delete == "cascade":
+                    nxt[ref.child] = hit if ref.child not in nxt else nxt[ref.child].unionByName(hit)
+                elif ref.on_delete == "restrict":
+                    blockers.append(hit.select("_root").distinct())
+                else:
+                    nulls.append((ref, hit.select(F.col(model.first_column(ref.child)).alias("_ck"),
+                                                  "_root")))
+        for name, rows in nxt.items():
+            found[name] = rows if name not in found else found[name].unionByName(rows)
+        level = nxt
+    blocked = (reduce(lambda a, b: a.unionByName(b), blockers).distinct()
+               if blockers else roots.limit(0))
+    outcomes = roots.join(blocked.withColumn("blocked", F.lit(True)), "_root", "left") \
+        .select(F.col("_root").alias(pk), F.coalesce("blocked", F.lit(False)).alias("blocked"))
+    live = outcomes.filter(~F.col("blocked")).select(F.col(pk).alias("_root"))
+    out = {"outcomes": outcomes}
+    removed = []
+    for name, rows in found.items():
+        gone = rows.join(live, "_root", "left_semi")
+        key = model.first_column(name)
+        removed.append(gone.groupBy("_root").agg(F.count("*").alias("rows"))
+                       .select(F.lit(name).alias("table_name"), F.col("_root").alias(pk), "rows"))
+        out[name] = t[name].join(gone.select(F.col(key).alias("_gone")),
+                                 t[name][key] == F.col("_gone"), "left_anti")
+    for ref, hit in nulls:
+        cut_rows = hit.join(live, "_root", "left_semi").select("_ck").distinct() \
+            .withColumn("_unlink", F.lit(True))
+        base = out.get(ref.child, t[ref.child])
+        ck = model.first_column(ref.child)
+        out[ref.child] = (base.join(cut_rows, base[ck] == cut_rows["_ck"], "left")
+                          .withColumn(ref.column, F.when(F.col("_unlink"), F.lit(None)
+                                                         .cast(dict(base.dtypes)[ref.column]))
+                                      .otherwise(F.col(ref.column)))
+                          .select(*base.columns))
+        removed.append(cut_rows.join(hit, "_ck").groupBy("_root").agg(F.count("*").alias("rows"))
+                       .select(F.lit(f"{ref.child}.{ref.column}:set_null").alias("table_name"),
+                               F.col("_root").alias(pk), "rows"))
+    out["removed"] = reduce(lambda a, b: a.unionByName(b), removed)
+    return out

@@ -140,3 +140,26 @@ def test_rekey_rows_follows_every_reference(spark, sf):
                                == new["airports"]["airport_id"]).count() == \
         t["flights"].join(t["airports"], t["flights"]["origin_airport_id"]
                           == t["airports"]["airport_id"]).count()
+
+
+def test_generic_delete_agrees_with_the_flight_and_passenger_deletes(spark, sf):
+    from skyledger.operators import keys
+    t = load_tables(spark, sf, "flights", "seats", "bookings", "passengers", "users")
+    targets = keys.old_cancelled_flights(t["flights"], "2026-01-01")
+    res, _ = keys.delete_flights(t, targets)
+    gen = keys.delete_rows(t, "flights", targets)
+    assert {r.flight_id: r.outcome == "blocked" for r in res.collect()} == \
+        {r.flight_id: r.blocked for r in gen["outcomes"].collect()}
+    # Every flight is a target: flights with bookings are blocked, the rest go with their seats.
+    gen_all = keys.delete_rows(t, "flights", t["flights"])
+    booked = {r.flight_id for r in t["bookings"].select("flight_id").distinct().collect()}
+    blocked = {r.flight_id for r in gen_all["outcomes"].filter("blocked").collect()}
+    assert booked & {r.flight_id for r in t["flights"].collect()} <= blocked
+    assert gen_all["seats"].join(gen_all["flights"], "flight_id", "left_anti").count() == \
+        t["seats"].join(t["flights"], "flight_id", "left_anti").count()
+    pas = t["passengers"].filter(~F.col("is_active"))
+    res_p, new_p = keys.delete_passengers(t, pas)
+    gen_p = keys.delete_rows(t, "passengers", pas)
+    assert {r.passenger_id: r.outcome == "blocked" for r in res_p.collect()} == \
+        {r.passenger_id: r.blocked for r in gen_p["outcomes"].collect()}
+    assert sorted(map(tuple, new_p["users"].collect())) == sorted(map(tuple, gen_p["users"].collect()))
