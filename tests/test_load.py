@@ -163,3 +163,37 @@ def test_generic_delete_agrees_with_the_flight_and_passenger_deletes(spark, sf):
     assert {r.passenger_id: r.outcome == "blocked" for r in res_p.collect()} == \
         {r.passenger_id: r.blocked for r in gen_p["outcomes"].collect()}
     assert sorted(map(tuple, new_p["users"].collect())) == sorted(map(tuple, gen_p["users"].collect()))
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_insert_ignore_random_collisions_match_model(spark, seed):
+    # Made-up passengers drawn from small pools so keys collide often.
+    import datetime as dt
+    import random
+    rng = random.Random(seed)
+    emails = ["a@x.org", "A@x.org ", "b@x.org", "é@x.org", "e@x.org", "c@x.org"]
+    passports = [None, None, "P1", "p1", "P2", "P3 "]
+    rows = [(rng.randint(1, 25), rng.choice(emails), rng.choice(passports),
+             dt.datetime(2026, 1, 1) + dt.timedelta(minutes=rng.randint(0, 30))) for _ in range(40)]
+    df = spark.createDataFrame(rows, "passenger_id long, email string, passport_number string, "
+                                     "created_at timestamp_ntz")
+    keys = ["passenger_id", "email", "passport_number"]
+    got = {}
+    for r in load.insert_ignore(df, keys, ["created_at", "passenger_id"]).collect():
+        got.setdefault((r.passenger_id, r.email, r.passport_number, r.created_at), []).append(
+            (r.outcome, r.conflict))
+    want_rows = sorted(({"passenger_id": a, "email": b, "passport_number": c, "created_at": d}
+                        for a, b, c, d in rows), key=lambda r: (r["created_at"], r["passenger_id"]))
+    # Rows equal in (created_at, passenger_id) keep input order in the model; compare as multisets.
+    want = {}
+    taken = {k: set() for k in keys}
+    for r in want_rows:
+        vals = {k: (_collated(r[k]) if isinstance(r[k], str) else r[k]) for k in keys}
+        hit = [k for k in keys if vals[k] is not None and vals[k] in taken[k]]
+        if not hit:
+            for k in keys:
+                if vals[k] is not None:
+                    taken[k].add(vals[k])
+        want.setdefault((r["passenger_id"], r["email"], r["passport_number"], r["created_at"]),
+                        []).append(("skipped", hit[0]) if hit else ("inserted", None))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
