@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,8 @@ from skyledger.model import SCHEMAS
 
 
 def table_path(location: str, name: str) -> str:
-    """Path of a table's Parquet data below a location folder."""
-    single = os.path.join(location, f"{name}.parquet")
-    return single
+    """Path of a table's Parquet data (a file or a folder) below a location folder."""
+    return os.path.join(location, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -38,11 +38,14 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def read_typed_tables(spark: SparkSession, location: str,
                       names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Read every table that exists under ``location`` with its declared schema."""
+    """Read the named tables (default: every model table present) with their schemas."""
     out = {}
     for name in names or list(SCHEMAS):
-        if os.path.exists(table_path(location, name)) or names is not None:
+        try:
             out[name] = read_table(spark, location, name)
+        except AnalysisException:
+            if names is not None:
+                raise
     return out
 
 
