@@ -25,12 +25,12 @@ from skyledger.sources.tables import load_tables
 from skyledger.streaming import streams
 
 # Defaults of the parameterized reports.
-SEARCH_ORIGIN = "Tesmiha"
-SEARCH_DEST = "anmoek "
-SEARCH_DAY = dt.date(2026, 1, 26)
+SEARCH_ORIGIN = "anmoek "
+SEARCH_DEST = "MARGI"
+SEARCH_DAY = dt.date(2025, 9, 26)
 SEAT_FLIGHT = 1
 HISTORY_PASSENGER = 1
-OCCUPANCY_DAY = dt.date(2026, 5, 30)
+OCCUPANCY_DAY = dt.date(2026, 6, 20)
 ACTIVE_AT = dt.datetime(2026, 6, 1)
 INSERT_CUTOFF = dt.datetime(2026, 5, 1)
 

@@ -20,9 +20,9 @@ JOIN airports o ON o.airport_id = f.origin_airport_id
 JOIN airports d ON d.airport_id = f.dest_airport_id
 JOIN airlines al ON al.airline_id = f.airline_id
 LEFT JOIN free ON free.flight_id = f.flight_id
-WHERE strip_accents(lower(rtrim(o.city))) = strip_accents(lower(rtrim('Tesmiha')))
-  AND strip_accents(lower(rtrim(d.city))) = strip_accents(lower(rtrim('anmoek ')))
-  AND CAST(f.departure_time AS DATE) = DATE '2026-01-26'
+WHERE strip_accents(lower(rtrim(o.city))) = strip_accents(lower(rtrim('anmoek ')))
+  AND strip_accents(lower(rtrim(d.city))) = strip_accents(lower(rtrim('MARGI')))
+  AND CAST(f.departure_time AS DATE) = DATE '2025-09-26'
   AND lower(rtrim(f.status)) <> 'cancelled'
 ORDER BY f.departure_time, f.flight_id
 """
@@ -95,7 +95,7 @@ SELECT f.flight_id, f.flight_number, CAST(f.departure_time AS DATE) AS flight_da
        CAST(round(CAST(c.booked_seats AS DECIMAL(18,0)) * 100 / c.total_seats, 2) AS DECIMAL(5,2))
          AS occupancy_pct
 FROM flights f JOIN c ON c.flight_id = f.flight_id
-WHERE CAST(f.departure_time AS DATE) = DATE '2026-05-30'
+WHERE CAST(f.departure_time AS DATE) = DATE '2026-06-20'
 ORDER BY occupancy_pct DESC, f.flight_id
 """
 
@@ -109,7 +109,7 @@ SELECT f.flight_id, f.flight_number, CAST(f.departure_time AS DATE) AS flight_da
 FROM flights f JOIN c ON c.flight_id = f.flight_id"""
 
 DAILY_OCCUPANCY_WITH_RESERVED_SQL = f"""{_OCCUPANCY_WITH_RESERVED}
-WHERE CAST(f.departure_time AS DATE) = DATE '2026-05-30'
+WHERE CAST(f.departure_time AS DATE) = DATE '2026-06-20'
 ORDER BY occupancy_pct DESC, f.flight_id
 """
 

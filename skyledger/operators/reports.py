@@ -62,6 +62,23 @@ def seat_counts_by_flight(seats: DataFrame, detail: bool = False) -> DataFrame:
     return seats.groupBy("flight_id").agg(*aggs)
 
 
+# Up to this many keys are pushed into a scan as an IN filter; beyond it a semi join.
+PUSHED_KEYS_LIMIT = 10000
+
+
+def narrow(df: DataFrame, col: str, keys: DataFrame, limit: int = PUSHED_KEYS_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is among ``keys`` (a one-column DataFrame).
+
+    When the key set is small (checked with a count, at most ``limit``), the
+    keys become an IN filter that reaches the Parquet scan, so row groups
+    without them are skipped; otherwise a semi join does the same work.
+    """
+    ids = keys.select(F.col(keys.columns[0]).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+    if ids.count() <= limit:
+        return df.filter(F.col(col).isin([r[0] for r in ids.collect()]))
+    return df.join(ids, df[col] == ids["_k"], "left_semi")
+
+
 def _pct(part: F.Column, total: F.Column) -> F.Column:
     """100 * part / total rounded half up to 2 places, in exact integer arithmetic."""
     hundredths = F.floor((part.cast("long") * 20000 + total) / (total * 2))
@@ -84,8 +101,8 @@ def search_flights(t: dict, origin_city: str, dest_city: str, day) -> DataFrame:
            .join(_airport_city(org, "origin", "origin_city"), "origin_airport_id")
            .join(_airport_city(dst, "dest", "dest_city"), "dest_airport_id")
            .join(_airline_names(t["airlines"]), "airline_id"))
-    free = (t["seats"].filter(canon("seat_status") == "available")
-            .join(sel.select("flight_id"), "flight_id", "left_semi")
+    free = (narrow(t["seats"], "flight_id", sel.select("flight_id"))
+            .filter(canon("seat_status") == "available")
             .groupBy("flight_id").agg(F.count("*").alias("available_seats")))
     return (sel.join(free, "flight_id", "left")
             .select("flight_id", "flight_number", "airline_name", "origin_city", "dest_city",
@@ -182,7 +199,7 @@ def _occupancy(flights: DataFrame, counts: DataFrame, with_reserved: bool) -> Da
 def daily_occupancy(t: dict, as_of, count_reserved: bool = False) -> DataFrame:
     """Flights leaving on ``as_of``: share of seat rows booked (and reserved), fullest first."""
     fl = t["flights"].filter(_on_day("departure_time", as_of))
-    seats = t["seats"].join(fl.select("flight_id"), "flight_id", "left_semi")
+    seats = narrow(t["seats"], "flight_id", fl.select("flight_id"))
     return (_occupancy(fl, seat_counts_by_flight(seats), count_reserved)
             .orderBy(F.col("occupancy_pct").desc(), "flight_id"))
 

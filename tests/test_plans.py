@@ -34,8 +34,8 @@ def test_no_cartesian_product(spark, sf, name):
 
 def test_day_and_key_filters_reach_the_scan(spark, sf):
     plan = plan_of(jobs.search_flights(spark, sf))
-    assert "GreaterThanOrEqual(departure_time,2026-01-26T00:00)" in plan
-    assert "LessThan(departure_time,2026-01-27T00:00)" in plan
+    assert "GreaterThanOrEqual(departure_time,2025-09-26T00:00)" in plan
+    assert "LessThan(departure_time,2025-09-27T00:00)" in plan
     assert "EqualTo(passenger_id,1)" in plan_of(jobs.booking_history(spark, sf))
     assert "EqualTo(flight_id,1)" in plan_of(jobs.available_seats(spark, sf))
 
@@ -48,3 +48,8 @@ def test_projection_is_pruned(spark, sf):
 def test_revenue_counts_bookings_without_distinct_aggregate(spark, sf):
     plan = plan_of(jobs.revenue_per_flight(spark, sf))
     assert "count(distinct" not in plan.lower()
+
+
+def test_selected_flights_narrow_the_seat_scan(spark, sf):
+    plan = plan_of(jobs.search_flights(spark, sf))
+    assert "In(flight_id" in plan or "EqualTo(flight_id" in plan
