@@ -8,14 +8,20 @@ numbers exactly as written, which Spark's JSON functions normalize.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.model import SEAT_CLASSES
 
+# The Python functions of this module that run in tasks are shipped with the
+# job itself, so executors do not need the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Collation of the schema's text columns: case-, accent- and trailing-space-insensitive.
 TEXT_COLLATION = "UNICODE_CI_AI_RTRIM"
 

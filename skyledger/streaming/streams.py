@@ -17,10 +17,12 @@ changes the stream makes, never with the base tables.
 from __future__ import annotations
 
 import os
+import sys
 from functools import reduce
 
 import pandas as pd
 from pyspark.errors import AnalysisException
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,6 +34,10 @@ from skyledger.operators.requests import late_of, problem_of
 from skyledger.plans.replay import ReplayConfig, apply_to_tables, replay
 from skyledger.sources.tables import table_path
 
+# The Python functions of this module that run in tasks are shipped with the
+# job itself, so executors do not need the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARRIVAL_ORDER = ["received_at", "request_id"]
 # How long a request id is remembered to drop its copies.  Copies repeat the
 # original's arrival time, so this only bounds how far apart they may arrive.
