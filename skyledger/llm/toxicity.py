@@ -41,7 +41,7 @@ def _features(batches):
                                          ["words", *b.schema.names[1:]])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, rounds: int = 30, ridge: float = 1.0) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, rounds: int = 30, ridge: float = 0.1) -> np.ndarray:
     """Logistic regression with a ridge penalty, by Newton steps; the last weight is the intercept."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
