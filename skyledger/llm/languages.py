@@ -113,6 +113,6 @@ def predict_languages(docs: DataFrame, profiles: dict[str, list[int]], keep: lis
     A text that is null or has no letter gets ``und`` and 0, as does every text
     when there are no profiles.  Of equally near languages the first by name wins.
     """
-    rows = docs.select(*keep, F.col(text_col).cast("string"))
+    rows = docs.select(*keep, F.col(text_col).cast("string").alias("text to tell the language of"))
     kept = StructType(rows.schema.fields[:-1])
     return rows.mapInArrow(_predict(profiles), kept.add("lang_pred", "string").add("score", "double"))
