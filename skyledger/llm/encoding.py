@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text whose distinct words are encoded together, and encoded words that a task remembers.
-TOGETHER = 4_000_000
-REMEMBERED = 400_000
+TOGETHER = 3_000_000
+REMEMBERED = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -136,8 +136,7 @@ def _encode(spec: dict):
             return words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
         for b in batches:
-            rows, texts = [], b.column(1).to_pylist()
-            start = 0
+            texts, start = b.column(1).to_pylist(), 0
             while start < len(texts):
                 end, size = start, 0
                 while end < len(texts) and size < TOGETHER:
@@ -149,15 +148,17 @@ def _encode(spec: dict):
                     known = dict(special)
                     new = set().union(*parts).difference(known)
                 known |= encoder.encode_words(new)
+                rows = []
                 for p in parts:
                     ids = b"".join(map(known.__getitem__, p))
                     text = decode(ids, names)
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), ids, text))
+                n, sha, ids, decoded = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).slice(start, end - start), pa.array(n, pa.int64()), pa.array(sha, pa.string()),
+                     pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "ids", "decoded"])
                 start = end
-            n, sha, ids, decoded = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n, pa.int64()), pa.array(sha, pa.string()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "ids", "decoded"])
     return run
 
 
