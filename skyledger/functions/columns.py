@@ -1,18 +1,19 @@
 """Column expressions used across the operators.
 
 Everything here is a built-in Spark expression (whole-stage codegen, no Python
-per row) except :func:`json_fields`, an Arrow-batched pandas UDF that keeps JSON
-numbers exactly as written, which Spark's JSON functions normalize.
+per row) except :func:`json_fields` and :func:`json_valid`, Arrow-batched pandas
+UDFs: Spark's JSON functions rewrite numbers and are lenient about invalid text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,23 +71,42 @@ def json_object(*pairs: tuple[str, Column]) -> Column:
                      {"ignoreNullFields": "false"})
 
 
-def _fields_of(text):
-    if text is None:
-        return None
+def _refuse(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _decoder() -> json.JSONDecoder:
+    """A JSON parser that refuses NaN and Infinity; text after the value is an error anyway."""
+    return json.JSONDecoder(parse_constant=_refuse)
+
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def _parses(text, decoder) -> bool:
     try:
-        obj = json.loads(text, parse_float=str, parse_int=str)
-    except (ValueError, TypeError):
+        decoder.decode(text)
+        return True
+    except (ValueError, RecursionError):
+        return False
+
+
+def _fields_of(text, decoder):
+    if text is None or not _parses(text, decoder):
         return None
-    if not isinstance(obj, dict):
+    skip = lambda i: _SPACE.match(text, i).end()
+    at = skip(0)
+    if text[at] != "{":
         return None
-    out = {}
-    for k, v in obj.items():
-        if v is None or isinstance(v, str):
-            out[k] = v
-        elif isinstance(v, bool):
-            out[k] = "true" if v else "false"
-        else:
-            out[k] = json.dumps(v) if isinstance(v, (dict, list)) else str(v)
+    out, at = {}, skip(at + 1)
+    while text[at] != "}":
+        key, at = decoder.raw_decode(text, at)
+        start = skip(skip(at) + 1)  # past the colon
+        value, at = decoder.raw_decode(text, start)
+        out[key] = value if value is None or isinstance(value, str) else text[start:at]
+        at = skip(at)
+        if text[at] == ",":
+            at = skip(at + 1)
     return out
 
 
@@ -94,13 +114,45 @@ def _fields_of(text):
 def json_fields(texts: pd.Series) -> pd.Series:
     """Top-level keys of a JSON object mapped to their values as text.
 
-    Strings lose their quotes, numbers keep the digits as written (``250.00``
-    stays ``250.00``), JSON null becomes null.  Null when the text is null or not
+    Strings lose their quotes, JSON null becomes null, and any other value keeps
+    its text as written (``250.00`` stays ``250.00``).  Null when the text is null or not
     a JSON object.
     """
-    return texts.map(_fields_of)
+    decoder = _decoder()
+    return texts.map(lambda t: _fields_of(t, decoder))
+
+
+@F.pandas_udf(T.BooleanType())
+def _json_parses(texts: pd.Series) -> pd.Series:
+    decoder = _decoder()
+    return texts.map(lambda t: t is None or _parses(t, decoder)).astype(bool)
 
 
 def json_valid(col) -> Column:
-    """True when the text parses as JSON (any JSON value); null text is valid."""
-    return _c(col).isNull() | F.try_parse_json(_c(col)).isNotNull()
+    """True when the whole text is one JSON value; null text is valid.
+
+    A repeated key is allowed and its last value counts.  Text after the value,
+    NaN and Infinity are not.  Spark's own parsers decide these cases otherwise.
+    """
+    return _json_parses(_c(col))
+
+
+def at_time(moment) -> Column:
+    """A date, a time or its ISO text as a timestamp without time zone.
+
+    The value goes through text, because a Python datetime would be shifted by
+    the difference between the process's time zone and the session's.
+    """
+    text = moment if isinstance(moment, str) else moment.isoformat()
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def left_join_spread(rows: DataFrame, other: DataFrame, key: str, other_key: str, spread_by: str) -> DataFrame:
+    """``rows`` left-joined to ``other`` with the rows whose key is null dealt out by ``spread_by``.
+
+    A null key matches nothing, but a plain join would send all of its rows to one task.
+    """
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(10_000))).otherwise(F.lit(0))
+    left, right = rows.withColumn("_part", part), other.withColumn("_only", F.lit(0).cast("long"))
+    return (left.join(right, (left[key] == right[other_key]) & (left["_part"] == right["_only"]), "left")
+            .drop("_part", "_only"))

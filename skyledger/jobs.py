@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
+from skyledger.functions import at_time
 from skyledger.operators import (access, audit, bookings, changes, integrity, keys, layout, load,
                                  reports, requests, views)
 from skyledger.plans import validate
@@ -235,7 +236,7 @@ def audit_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_booking_inserts(spark: SparkSession, data_dir: str, cutoff=INSERT_CUTOFF) -> DataFrame:
     """booking_created audit rows for bookings created since a cutoff."""
     after = load_tables(spark, data_dir, "bookings")["bookings"]
-    before = after.filter(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before = after.filter(F.col("created_at") < at_time(cutoff))
     return audit.audit_booking_inserts(before, after)
 
 
@@ -570,12 +571,17 @@ def delete_passengers(spark: SparkSession, data_dir: str,
 
 
 def rekey_airports(spark: SparkSession, data_dir: str, offset: int = 10000,
-                   out_dir: str | None = None) -> DataFrame:
-    """Give airports new ids and carry them to the flights."""
+                   out_dir: str | None = None, mapping: DataFrame | None = None) -> DataFrame:
+    """Give airports new ids and carry them to the flights.
+
+    ``mapping`` has columns (old_id, new_id) and may name only some airports;
+    without it every id grows by ``offset``.
+    """
     out_dir = out_dir or new_work_dir(spark, "rekey_airports")
     t = load_tables(spark, data_dir, "airports", "flights")
-    mapping = t["airports"].select(F.col("airport_id").alias("old_id"),
-                                   (F.col("airport_id") + offset).alias("new_id"))
+    if mapping is None:
+        mapping = t["airports"].select(F.col("airport_id").alias("old_id"),
+                                       (F.col("airport_id") + offset).alias("new_id"))
     new = keys.rekey_airports(t, mapping)
     for name, df in new.items():
         _write(df, os.path.join(out_dir, name))

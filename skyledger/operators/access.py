@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.functions import canon, token_hash
+from skyledger.functions import at_time, canon, left_join_spread, token_hash
 
 
 def role_permissions(spark: SparkSession, rules: dict | None = None) -> DataFrame:
@@ -84,8 +84,8 @@ def _with_session(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     by_hash = sessions_by_hash(sessions).select(
         F.col("token_hash").alias("_h"), F.col("session_id"),
         F.col("user_id").alias("session_user"), "expires_at", "revoked")
-    df = (requests.withColumn("_rh", token_hash("token"))
-          .join(by_hash, F.col("_rh") == F.col("_h"), "left").drop("_rh", "_h"))
+    df = (left_join_spread(requests.withColumn("_rh", token_hash("token")), by_hash, "_rh", "_h", "request_id")
+          .drop("_rh", "_h"))
     valid = (F.col("session_id").isNotNull() & (F.col("requested_at") < F.col("expires_at"))
              & ~F.col("revoked"))
     return df.withColumn("valid", F.coalesce(valid, F.lit(False)))
@@ -146,7 +146,7 @@ def revoke_sessions(t: dict) -> tuple[DataFrame, DataFrame]:
 
 def active_sessions(t: dict, at) -> DataFrame:
     """Usable sessions per user at a moment: created at or before, expiring after."""
-    at = F.lit(at).cast("timestamp_ntz")
+    at = at_time(at)
     s = t["user_sessions"].filter((F.col("created_at") <= at) & (at < F.col("expires_at"))
                                   & ~F.col("revoked"))
     return s.groupBy("user_id").agg(F.count("*").alias("active_sessions"),

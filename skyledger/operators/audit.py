@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import canon, json_fields, json_object
+from skyledger.functions import at_time, canon, json_fields, json_object, json_valid, left_join_spread
 from skyledger.model import ECONOMY_CLASS_ID
 from skyledger.plans.ranking import row_numbers
 
@@ -111,7 +111,7 @@ def audit_summary(t: dict) -> DataFrame:
     """Every audit row with the acting user's name; rows without a user are kept."""
     users = t["users"].select(F.col("user_id").alias("_uid"), "username")
     log = t["audit_logs"]
-    return (log.join(users, log["user_id"] == users["_uid"], "left")
+    return (left_join_spread(log, users, "user_id", "_uid", "log_id")
             .select("log_id", "created_at", "user_id", "username", "action", "entity_type",
                     "entity_id"))
 
@@ -137,11 +137,11 @@ def audit_trail(t: dict, entity_type: str | None = None, entity_id: int | None =
         conds.append(F.col("action") == action)
     if period is not None:
         lo, hi = period
-        conds.append((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz"))
-                     & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
+        conds.append((F.col("created_at") >= at_time(lo))
+                     & (F.col("created_at") < at_time(hi)))
     for c in conds:
         log = log.filter(c)
-    ok = [F.col(c).isNull() | F.try_parse_json(c).isNotNull() for c in ("old_value", "new_value")]
+    ok = [json_valid(c) for c in ("old_value", "new_value")]
     return (distinct_log(log)
             .select("log_id", "created_at", "user_id", "action", "entity_type", "entity_id",
                     json_fields("old_value").alias("old_fields"),

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import canon, json_object
+from skyledger.functions import at_time, canon, json_object
 from skyledger.model import ECONOMY_CLASS_ID, FLIGHT_STATUSES
 from skyledger.plans.ranking import carry_last
 
@@ -202,7 +202,7 @@ def update_rows(table: DataFrame, key: str, updates: DataFrame, now=None,
             new_cols.append(F.when(F.col("_applied"), F.col(f"_new_{c}")).otherwise(F.col(c))
                             .cast(dict(table.dtypes)[c]).alias(c))
         elif c == "updated_at" and now is not None:
-            new_cols.append(F.when(F.col("_changed"), F.lit(now).cast("timestamp_ntz"))
+            new_cols.append(F.when(F.col("_changed"), at_time(now))
                             .otherwise(F.col(c)).alias(c))
         else:
             new_cols.append(F.col(c))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.functions import canon, collated
+from skyledger.functions import canon, collated, json_valid
 
 VIOLATION_COLS = ["table_name", "constraint_name", "row_key"]
 
@@ -59,7 +59,7 @@ def column_rules(table: str, df: DataFrame) -> list[tuple[str, F.Column]]:
             lo, hi = model.TINY_RANGE
             rules.append((f"{f.name}:range", ~c.between(lo, hi)))
     for col in model.JSON_COLUMNS.get(table, []):
-        rules.append((f"{col}:json", F.col(col).isNotNull() & F.try_parse_json(col).isNull()))
+        rules.append((f"{col}:json", ~json_valid(col)))
     return rules
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.functions import canon
+from skyledger.functions import at_time, canon
 
 
 def delete_flights(t: dict, targets: DataFrame) -> tuple[DataFrame, dict]:
@@ -45,7 +45,7 @@ def delete_flights(t: dict, targets: DataFrame) -> tuple[DataFrame, dict]:
 def old_cancelled_flights(flights: DataFrame, before) -> DataFrame:
     """Cancelled flights that departed before a moment."""
     return flights.filter((canon("status") == "cancelled")
-                          & (F.col("departure_time") < F.lit(before).cast("timestamp_ntz")))
+                          & (F.col("departure_time") < at_time(before)))
 
 
 def delete_passengers(t: dict, targets: DataFrame) -> tuple[DataFrame, dict]:

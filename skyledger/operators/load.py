@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.functions import canon, collated
+from skyledger.functions import at_time, canon, collated
 from skyledger.operators import integrity
 from skyledger.plans.ranking import row_numbers
 from skyledger.session import cut
@@ -51,7 +51,7 @@ def apply_defaults(df: DataFrame, defaults: dict, now) -> DataFrame:
     ``defaults`` maps a column to a constant, ``"now"`` or None.
     """
     types = {f.name: f.dataType for f in model.SCHEMAS["bookings"].fields}
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = at_time(now)
     add = {}
     for col, value in defaults.items():
         if col in df.columns:

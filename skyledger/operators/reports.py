@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import canon, class_name, collated
+from skyledger.functions import at_time, canon, class_name, collated
 
 LIVE_BOOKING_FOR_REVENUE = ["confirmed", "completed"]
 PAID_PAYMENT = ["completed", "partially_refunded"]
@@ -25,9 +25,7 @@ def _day_bounds(day) -> tuple[F.Column, F.Column]:
     """[day 00:00, next day 00:00) as timestamp_ntz literals (a pushed range)."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    start = dt.datetime.combine(day, dt.time())
-    return (F.lit(start).cast("timestamp_ntz"),
-            F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return at_time(day), at_time(day + dt.timedelta(days=1))
 
 
 def _on_day(col: str, day) -> F.Column:
@@ -62,26 +60,20 @@ def seat_counts_by_flight(seats: DataFrame, detail: bool = False) -> DataFrame:
     return seats.groupBy("flight_id").agg(*aggs)
 
 
-# Up to this many keys are pushed into a scan as an IN filter; beyond it a semi join.
-PUSHED_KEYS_LIMIT = 10000
-
-
-def narrow(df: DataFrame, col: str, keys: DataFrame, limit: int = PUSHED_KEYS_LIMIT) -> DataFrame:
+def narrow(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``col`` is among ``keys`` (a one-column DataFrame).
 
-    When the key set is small (checked with a count, at most ``limit``), the
-    keys become an IN filter that reaches the Parquet scan, so row groups
-    without them are skipped; otherwise a semi join does the same work.
+    A semi join at every size; Spark broadcasts the keys if they are few and may
+    push a runtime filter into the scan.
     """
-    ids = keys.select(F.col(keys.columns[0]).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    if ids.count() <= limit:
-        return df.filter(F.col(col).isin([r[0] for r in ids.collect()]))
+    ids = keys.select(F.col(keys.columns[0]).alias("_k"))
     return df.join(ids, df[col] == ids["_k"], "left_semi")
 
 
 def _pct(part: F.Column, total: F.Column) -> F.Column:
     """100 * part / total rounded half up to 2 places, in exact integer arithmetic."""
-    hundredths = F.floor((part.cast("long") * 20000 + total) / (total * 2))
+    doubled = part.cast("long") * 20000 + total
+    hundredths = (doubled - doubled % (total * 2)) / (total * 2)
     return (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)")
 
 

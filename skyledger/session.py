@@ -59,4 +59,6 @@ def recommended_settings(executor_cores_total: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(max(200, executor_cores_total * 3)),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

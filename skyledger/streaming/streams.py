@@ -39,9 +39,6 @@ from skyledger.sources.tables import table_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARRIVAL_ORDER = ["received_at", "request_id"]
-# How long a request id is remembered to drop its copies.  Copies repeat the
-# original's arrival time, so this only bounds how far apart they may arrive.
-DEDUP_DELAY = "1 day"
 
 
 def stream_source(location: str, name: str) -> str:
@@ -61,11 +58,13 @@ def read_stream(spark: SparkSession, location: str, name: str,
 
 
 def first_arrivals(requests: DataFrame) -> DataFrame:
-    """Each request id once, at its first arrival (copies are dropped)."""
-    return (requests.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_arrival"))
+    """Each request id once, at its first arrival (copies are dropped).
+
+    Ids are remembered without a time limit, so no request is ever taken for a
+    late one.  The state is eight bytes a request; keep it in RocksDB, as
+    ``recommended_settings`` does.
+    """
+    return requests.dropDuplicates(["request_id"])
 
 
 def _run(writer, checkpoint: str) -> None:

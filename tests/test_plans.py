@@ -52,4 +52,4 @@ def test_revenue_counts_bookings_without_distinct_aggregate(spark, sf):
 
 def test_selected_flights_narrow_the_seat_scan(spark, sf):
     plan = plan_of(jobs.search_flights(spark, sf))
-    assert "In(flight_id" in plan or "EqualTo(flight_id" in plan
+    assert "LeftSemi" in plan

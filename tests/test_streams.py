@@ -137,3 +137,20 @@ def test_stream_audit_equals_batch_changes_in_arrival_order(spark, sf):
     want = sorted(tuple(r) for part in (res.audit, fare.audit, status.audit, refund.audit)
                   for r in part.select(*cols).collect())
     assert got == want
+
+
+def test_requests_far_out_of_order_are_kept(spark, tmp_path):
+    """Three made-up requests, one of them three days late, in one file or in three."""
+    import datetime as dt
+    from skyledger.streaming import streams
+    at = dt.datetime(2026, 6, 10)
+    rows = [(1, at), (2, at + dt.timedelta(days=4)), (3, at + dt.timedelta(days=1)), (1, at)]
+    schema = "request_id long, received_at timestamp_ntz"
+    for k, files in enumerate(([rows], [[r] for r in rows])):
+        folder = str(tmp_path / f"in{k}")
+        for part in files:
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        out = str(tmp_path / f"out{k}")
+        streams._run(streams.first_arrivals(stream).writeStream.format("parquet").option("path", out), str(tmp_path / f"check{k}"))
+        assert sorted(r.request_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
