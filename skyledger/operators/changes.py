@@ -174,6 +174,17 @@ def apply_refunds(t: dict, requests: DataFrame, order: list[str] = ORDER) -> Key
     return KeyedChange(outcomes, table, audit)
 
 
+def first_refunds(refunds: KeyedChange, requests: DataFrame, order: list[str] = ORDER) -> DataFrame:
+    """(payment_id, refunded_o): the place, in ``order``, of each payment's first applied refund.
+
+    From there on the payment is no longer a completed one.
+    """
+    place = F.struct(F.col(order[0]).alias("t"), F.col(order[1]).alias("id"))
+    return (refunds.outcomes.filter(F.col("outcome") == "applied").select("payment_id", "request_id")
+            .join(requests.select(*order), "request_id")
+            .groupBy("payment_id").agg(F.min(place).alias("refunded_o")))
+
+
 def update_rows(table: DataFrame, key: str, updates: DataFrame, now=None,
                 guard: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Keyed update: set the columns ``updates`` carries on the rows with its keys.

@@ -125,6 +125,13 @@ def duplicate_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return keyed.join(dup, kcols, "left_semi").drop(*kcols)
 
 
+def rows_sharing_key(df: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Rows of ``df`` whose key (under the collation) also occurs in ``others``."""
+    kcols = [f"_k{i}" for i in range(len(key))]
+    wanted = others.select(*_key_cols(others, key)).distinct()
+    return df.select("*", *_key_cols(df, key)).join(wanted, kcols, "left_semi").drop(*kcols)
+
+
 def check_unique(t: dict) -> DataFrame:
     """Every row that shares a primary or unique key value with another row."""
     frames = []

@@ -131,7 +131,6 @@ def strict_append_check(existing: DataFrame, batch: DataFrame, t: dict) -> DataF
     collation) and the parents of passenger_id, flight_id and seat_id.
     """
     b = batch.withColumn("_batch", F.lit(True))
-    combined = existing.withColumn("_batch", F.lit(False)).unionByName(b)
     bad = [integrity._explode_failures(batch, "bookings", integrity.column_rules("bookings", batch))
            .select("row_key")]
     allowed = model.ENUMS[("bookings", "booking_status")]
@@ -139,7 +138,9 @@ def strict_append_check(existing: DataFrame, batch: DataFrame, t: dict) -> DataF
                             & ~canon("booking_status").isin(allowed))
                .select(F.col("booking_id").cast("string").alias("row_key")))
     for key in model.UNIQUE_KEYS["bookings"]:
-        bad.append(integrity.duplicate_keys(combined, key).filter("_batch")
+        # Only existing rows that share a key with the batch matter.
+        near = integrity.rows_sharing_key(existing, batch, key).withColumn("_batch", F.lit(False))
+        bad.append(integrity.duplicate_keys(near.unionByName(b), key).filter("_batch")
                    .select(F.col("booking_id").cast("string").alias("row_key")))
     tt = dict(t, bookings=batch)
     for ref in model.REFERENCES:

@@ -182,9 +182,15 @@ class Replay:
         b = (t["bookings"].select(F.col("booking_id").alias("_bid"), F.col("seat_id").alias("_bseat"))
              .join(r.select(F.col("booking_id").alias("_bid")), "_bid", "left_semi"))
         paid = (t["payments"].filter(canon("payment_status") == "completed")
-                .select(F.col("booking_id").alias("_paid_id"))
-                .join(r.select(F.col("booking_id").alias("_paid_id")), "_paid_id", "left_semi")
-                .distinct().withColumn("paid", F.lit(True)))
+                .select("payment_id", F.col("booking_id").alias("_paid_id"))
+                .join(r.select(F.col("booking_id").alias("_paid_id")), "_paid_id", "left_semi"))
+        # A payment refunded in the batch counts only for the requests before the refund.
+        if "first_refunds" in t:
+            paid = paid.join(t["first_refunds"], "payment_id", "left")
+        else:
+            paid = paid.withColumn("refunded_o", F.lit(None).cast(r.schema["o"].dataType))
+        paid = paid.groupBy("_paid_id").agg(F.max("refunded_o").alias("_paid_until"),
+                                            F.max(F.col("refunded_o").isNull()).alias("_stays_paid"))
         out = r.join(b, F.col("booking_id") == F.col("_bid"), "left")
         seat = F.col("_bseat")
         bkey = F.col("_bid")
@@ -196,8 +202,10 @@ class Replay:
             seat = F.coalesce(seat, F.col("_nbseat"))
             bkey = F.coalesce(bkey, F.col("_nbkey"))
         out = out.withColumn("seat_id", seat).withColumn("bkey", bkey)
-        # Payments belong to existing bookings only; a booking made in the batch is unpaid.
-        out = out.join(paid, F.col("_bid") == F.col("_paid_id"), "left")
+        # A payment may have been filed under an id before the batch creates the booking.
+        out = (out.join(paid, F.col("booking_id") == F.col("_paid_id"), "left")
+               .withColumn("paid", F.col("_stays_paid") | (F.col("o") < F.col("_paid_until")))
+               .drop("_stays_paid", "_paid_until"))
         outcome = F.when(F.col("bkey").isNull(), "not_found")
         return (out.withColumn("paid", F.coalesce("paid", F.lit(False)))
                 .withColumn("static_outcome", outcome)

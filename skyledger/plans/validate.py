@@ -36,9 +36,10 @@ def quarantine(t: dict) -> DataFrame:
         for ref in model.REFERENCES:
             if ref.child != table or ref.parent not in quarantined:
                 continue
-            bad_parent = quarantined[ref.parent].select(F.col("row_key").alias("_pk"))
+            key_type = t[table].schema[ref.column].dataType
+            bad_parent = quarantined[ref.parent].select(F.col("row_key").cast(key_type).alias("_pk"))
             inherited.append(
-                t[table].join(bad_parent, F.col(ref.column).cast("string") == F.col("_pk"),
+                t[table].join(bad_parent, F.col(ref.column) == F.col("_pk"),
                               "left_semi")
                 .select(F.lit(table).alias("table_name"),
                         F.lit("parent_quarantined").alias("constraint_name"),
@@ -55,7 +56,11 @@ def quarantine(t: dict) -> DataFrame:
 
 
 def validate_load(spark: SparkSession, t: dict, out_dir: str) -> DataFrame:
-    """Write clean and quarantined rows per table and the violation counts."""
+    """Write every table's rows, split into clean and quarantined ones, and the violation counts.
+
+    A table lies below ``out_dir/rows``, partitioned by ``result`` (valid or
+    quarantined); quarantined rows name the constraints they break in ``constraint_names``.
+    """
     reasons = cut(quarantine(t))
     for table in LOAD_ORDER:
         if table not in t:
@@ -64,11 +69,9 @@ def validate_load(spark: SparkSession, t: dict, out_dir: str) -> DataFrame:
         mine = (reasons.filter(F.col("table_name") == table)
                 .groupBy("row_key").agg(F.sort_array(F.collect_set("constraint_name"))
                                         .alias("constraint_names")))
-        rows = t[table].withColumn("_rk", key)
-        (rows.join(mine, rows["_rk"] == mine["row_key"], "left_anti").drop("_rk")
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "valid", table)))
-        (rows.join(mine, rows["_rk"] == mine["row_key"]).drop("_rk", "row_key")
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", table)))
+        (t[table].join(mine, key == F.col("row_key"), "left").drop("row_key")
+         .withColumn("result", F.when(F.col("constraint_names").isNull(), "valid").otherwise("quarantined"))
+         .write.mode("overwrite").partitionBy("result").parquet(os.path.join(out_dir, "rows", table)))
     counts = (reasons.groupBy("table_name", "constraint_name")
               .agg(F.count_distinct("row_key").alias("violations")))
     counts.write.mode("overwrite").parquet(os.path.join(out_dir, "counts"))

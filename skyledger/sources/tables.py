@@ -6,9 +6,8 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.model import SCHEMAS
+from skyledger.model import NULLABLE, REQUEST_TABLES, SCHEMAS
 
 
 def table_path(location: str, name: str) -> str:
@@ -17,23 +16,17 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema, never inferring one.
+    """Scan one table with its declared schema.
 
-    The stored columns are selected by name and cast to the declared types, so
-    a file written with a wider or narrower physical type still yields the
-    model's types.  Projection and filters pushed by later operators reach the
-    Parquet scan because the cast is a plain projection above it.
+    The types are the declared ones, whatever else a file holds.  The stored
+    column names are looked up once: an absent nullable column reads as null, an
+    absent required one is an error.
     """
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(location, name))
-    present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    schema, path = SCHEMAS[name], table_path(location, name)
+    absent = set(schema.names) - set(spark.read.parquet(path).columns) - NULLABLE.get(name, set())
+    if absent and name not in REQUEST_TABLES:
+        raise ValueError(f"{path} lacks required columns: {', '.join(sorted(absent))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_typed_tables(spark: SparkSession, location: str,

@@ -266,6 +266,10 @@ def run_request_stream(spark: SparkSession, location: str, work_dir: str, with_c
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         t = state.tables(batch_id)
+        if with_changes:
+            # A refund ends a payment, so later confirms of the same batch must see it.
+            ref = changes.apply_refunds(t, batch, ARRIVAL_ORDER)
+            t["first_refunds"] = changes.first_refunds(ref, batch, ARRIVAL_ORDER)
         res, new, changed_bookings, deltas = _reservation_batch(t, batch)
         state.save("seats", new["seats"], res.seat_changes, batch_id)
         state.save("bookings", new["bookings"], changed_bookings, batch_id)
@@ -274,7 +278,6 @@ def run_request_stream(spark: SparkSession, location: str, work_dir: str, with_c
             fare = changes.apply_fare_changes(t, batch, ARRIVAL_ORDER)
             st = changes.apply_flight_status_changes(dict(t, flights=fare.table), batch,
                                                      ARRIVAL_ORDER)
-            ref = changes.apply_refunds(t, batch, ARRIVAL_ORDER)
             flights_changed = fare.outcomes.filter(F.col("outcome") == "changed") \
                 .select("flight_id").unionByName(
                     st.outcomes.filter(F.col("outcome") == "changed").select("flight_id"))

@@ -29,9 +29,13 @@ def replay_model(tables: dict, requests: list[dict], kinds, ref_conflict=False,
     on_seat: dict = {}
     for b in bookings.values():
         on_seat.setdefault(b["seat_id"], set()).add(b["booking_id"])
-    refs = {b["booking_ref"].lower() for b in tables["bookings"] if b["booking_ref"] is not None}
+    refs = {b["booking_ref"].lower() for b in tables["bookings"] if b.get("booking_ref") is not None}
     passengers = {p["passenger_id"] for p in tables["passengers"]}
-    paid = {p["booking_id"] for p in tables["payments"] if _canon(p["payment_status"]) == "completed"}
+    payments = {p["payment_id"]: dict(p, st=_canon(p["payment_status"])) for p in tables["payments"]}
+    completed: dict = {}
+    for p in payments.values():
+        if p["st"] == "completed":
+            completed.setdefault(p["booking_id"], set()).add(p["payment_id"])
     flights = {f["flight_id"]: f for f in tables["flights"]}
     next_id = max(bookings) if bookings else 0
 
@@ -53,6 +57,11 @@ def replay_model(tables: dict, requests: list[dict], kinds, ref_conflict=False,
     out = {}
     for r in reqs:
         kind = r["kind"]
+        if kind == "refund":
+            p, amount = payments.get(r["payment_id"]), r["refund_amount"]
+            if p is not None and amount is not None and 0 <= amount <= p["amount"]:
+                completed.get(p["booking_id"], set()).discard(p["payment_id"])
+            continue
         if kind == "reserve":
             ref = r["booking_ref"].lower() if r["booking_ref"] is not None else None
             need = ["passenger_id", "flight_id", "seat_number"]
@@ -91,7 +100,7 @@ def replay_model(tables: dict, requests: list[dict], kinds, ref_conflict=False,
                 others = on_seat.get(b["seat_id"], set()) - {b["booking_id"]}
                 if b["st"] != "reserved":
                     res = ("refused", None)
-                elif b["booking_id"] not in paid:
+                elif not completed.get(b["booking_id"]):
                     res = ("unpaid", None)
                 elif any(bookings[o]["st"] == "confirmed" for o in others):
                     res = ("duplicate_key", None)

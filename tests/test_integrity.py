@@ -2,6 +2,7 @@ import pytest
 
 from skyledger import jobs
 from skyledger.operators import integrity, integrity_sql
+from skyledger.sources.tables import load_tables
 from tests.compare import assert_same
 
 CASES = [
@@ -50,8 +51,15 @@ def test_unique_collation_treats_case_and_accents_alike(spark):
     assert got == [1, 2, 3]
 
 
-def test_validate_load_counts(spark, sf):
-    df = jobs.validate_load(spark, sf)
+def test_validate_load_splits_every_table(spark, sf, tmp_path):
+    df = jobs.validate_load(spark, sf, str(tmp_path))
+    for table in ("flights", "bookings"):
+        stored = spark.read.parquet(f"{tmp_path}/rows/{table}")
+        assert stored.count() == load_tables(spark, sf, table)[table].count()
+        assert stored.filter("(result = 'quarantined') != (constraint_names is not null)").count() == 0
+    assert not stored.filter("result = 'quarantined'").isEmpty()
+    valid = {n: spark.read.parquet(f"{tmp_path}/rows/{n}").filter("result = 'valid'") for n in ("flights", "bookings")}
+    assert valid["bookings"].join(valid["flights"], "flight_id", "left_anti").count() == 0
     rows = {(r.table_name, r.constraint_name): r.violations for r in df.collect()}
     assert rows[("bookings", "parent_quarantined")] > 0
     assert all(v > 0 for v in rows.values())

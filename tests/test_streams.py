@@ -1,10 +1,14 @@
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from skyledger import jobs
+from skyledger.model import SCHEMAS
 from skyledger.operators import access, changes
+from skyledger.plans.replay import ReplayConfig, replay
 from skyledger.sources.tables import load_tables
 from skyledger.streaming import streams
 from tests.sequential import replay_model
@@ -37,11 +41,11 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-def _model(spark, folder):
+def _model(spark, folder, kinds=("reserve", "confirm", "cancel")):
     t = load_tables(spark, folder, "change_requests", "seats", "bookings", "payments",
                     "passengers", "flights")
     inputs = {k: _rows(t[k]) for k in ("seats", "bookings", "payments", "passengers", "flights")}
-    return replay_model(inputs, _rows(t["change_requests"]), ("reserve", "confirm", "cancel"),
+    return replay_model(inputs, _rows(t["change_requests"]), kinds,
                         time_col="received_at", departed_check=True)
 
 
@@ -119,7 +123,6 @@ def test_stream_availability_equals_counts_on_final_seats(spark, sf):
 
 
 def test_stream_audit_equals_batch_changes_in_arrival_order(spark, sf):
-    from skyledger.plans.replay import ReplayConfig, replay
     folder, _ = _split_requests(sf, 3)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cols = ["request_id", "entity_type", "entity_id", "action", "old_value", "new_value",
@@ -129,11 +132,13 @@ def test_stream_audit_equals_batch_changes_in_arrival_order(spark, sf):
     t = load_tables(spark, sf, "change_requests", "seats", "bookings", "payments", "passengers",
                     "flights")
     order = ["received_at", "request_id"]
-    res = replay(t, t["change_requests"], ReplayConfig(time_col="received_at", departed_check=True))
+    refund = changes.apply_refunds(t, t["change_requests"], order)
+    first = changes.first_refunds(refund, t["change_requests"].dropDuplicates(["request_id"]), order)
+    res = replay(dict(t, first_refunds=first), t["change_requests"],
+                 ReplayConfig(time_col="received_at", departed_check=True))
     fare = changes.apply_fare_changes(t, t["change_requests"], order)
     status = changes.apply_flight_status_changes(dict(t, flights=fare.table), t["change_requests"],
                                                  order)
-    refund = changes.apply_refunds(t, t["change_requests"], order)
     want = sorted(tuple(r) for part in (res.audit, fare.audit, status.audit, refund.audit)
                   for r in part.select(*cols).collect())
     assert got == want
@@ -141,8 +146,6 @@ def test_stream_audit_equals_batch_changes_in_arrival_order(spark, sf):
 
 def test_requests_far_out_of_order_are_kept(spark, tmp_path):
     """Three made-up requests, one of them three days late, in one file or in three."""
-    import datetime as dt
-    from skyledger.streaming import streams
     at = dt.datetime(2026, 6, 10)
     rows = [(1, at), (2, at + dt.timedelta(days=4)), (3, at + dt.timedelta(days=1)), (1, at)]
     schema = "request_id long, received_at timestamp_ntz"
@@ -154,3 +157,31 @@ def test_requests_far_out_of_order_are_kept(spark, tmp_path):
         out = str(tmp_path / f"out{k}")
         streams._run(streams.first_arrivals(stream).writeStream.format("parquet").option("path", out), str(tmp_path / f"check{k}"))
         assert sorted(r.request_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_a_confirm_sees_earlier_refunds_of_its_batch(spark):
+    """Made-up tables: a booking's only completed payment is refunded before or after the confirm."""
+    at = dt.datetime(2026, 6, 1)
+    tables = {
+        "flights": [{"flight_id": 1, "departure_time": at + dt.timedelta(days=9)}],
+        "passengers": [{"passenger_id": 1}],
+        "seats": [{"seat_id": i, "flight_id": 1, "seat_number": f"{i}A", "seat_status": "reserved"} for i in (1, 2)],
+        "bookings": [{"booking_id": i, "seat_id": i, "flight_id": 1, "booking_status": "reserved"} for i in (1, 2)],
+        "payments": [{"payment_id": i, "booking_id": i, "amount": Decimal(50), "payment_status": "completed"} for i in (1, 2)],
+    }
+    requests = [{"request_id": k, "kind": kind, "booking_id": b, "payment_id": b, "refund_amount": Decimal(50),
+                 "requested_at": at + dt.timedelta(minutes=k), "received_at": at + dt.timedelta(minutes=k)}
+                for k, (kind, b) in enumerate((("refund", 1), ("confirm", 1), ("confirm", 2), ("refund", 2)))]
+
+    def frame(name, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].names) for r in rows], SCHEMAS[name])
+
+    t, batch = {n: frame(n, rows) for n, rows in tables.items()}, frame("change_requests", requests)
+    order = ["received_at", "request_id"]
+    t["first_refunds"] = changes.first_refunds(changes.apply_refunds(t, batch, order), batch, order)
+    outcomes = replay(t, batch, ReplayConfig(kinds=("confirm",), time_col="received_at")).outcomes
+    got = {r.request_id: r.outcome for r in outcomes.collect()}
+    assert got == {1: "unpaid", 2: "confirmed"}
+    model = replay_model(tables, [{"booking_ref": None} | r for r in requests],
+                         ("confirm", "refund"), time_col="received_at")[0]
+    assert {k: v[0] for k, v in model.items()} == got
