@@ -90,9 +90,6 @@ DATA_TABLES = ["airlines", "airports", "flights", "seats", "passengers", "bookin
 # Request logs that feed the bulk operators.
 REQUEST_TABLES = ["access_requests", "change_requests"]
 
-# Tables whose size does not grow with the business; safe to broadcast.
-SMALL_TABLES = {"airports", "airlines"}
-
 # Allowed values of the enum columns, in declaration order (first is the default).
 ENUMS: dict[tuple[str, str], list[str]] = {
     ("flights", "status"): ["scheduled", "boarding", "departed", "arrived", "cancelled",

@@ -17,11 +17,6 @@ from skyledger.functions import at_time, canon, json_fields, json_object, json_v
 from skyledger.model import ECONOMY_CLASS_ID
 from skyledger.plans.ranking import row_numbers
 
-AUDIT_COLS = ["entity_type", "entity_id", "action", "old_value", "new_value", "user_id",
-              "created_at"]
-PRICE_HISTORY_COLS = ["flight_id", "class_id", "old_price", "new_price", "changed_by",
-                      "changed_at"]
-
 
 def booking_created_rows(bookings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """A booking_created audit row for each booking row given (``keep`` columns carried)."""

@@ -12,12 +12,14 @@ accepted requests themselves.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import at_time, canon, json_object
 from skyledger.model import ECONOMY_CLASS_ID, FLIGHT_STATUSES
+from skyledger.operators import integrity
 from skyledger.plans.ranking import carry_last
 
 ORDER = ["requested_at", "request_id"]
@@ -186,43 +188,38 @@ def first_refunds(refunds: KeyedChange, requests: DataFrame, order: list[str] =
 
 
 def update_rows(table: DataFrame, key: str, updates: DataFrame, now=None,
-                guard: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
+                guard: F.Column | None = None, name: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Keyed update: set the columns ``updates`` carries on the rows with its keys.
 
     ``updates`` holds ``key`` and the new values (one row per key).  ``guard``
     is an optional condition on the current row (columns of ``table``) that
-    must hold for the update to apply.  A row counts as changed only when a
+    must hold for the update to apply.  With the table's ``name``, an update is
+    refused as a whole when its values or the updated row break a declared
+    constraint (required, length, code range, JSON, enum, row rule).  A row counts as changed only when a
     value really differs (null-safe); changed rows get ``updated_at = now``
     when the table has that column.  Returns (new table, per-key flags with
-    ``matched``, ``applied`` and ``changed``).
+    ``matched``, ``refused`` by a constraint, ``applied`` and ``changed``).
     """
     cols = [c for c in updates.columns if c != key]
-    u = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
-        .withColumn("_matched_update", F.lit(True))
-    joined = table.join(u, key, "left")
-    ok = F.col("_matched_update").isNotNull()
+    types = dict(table.dtypes)
+    u = updates.select(key, *[F.col(c).cast(types[c]).alias(f"_new_{c}") for c in cols],
+                       F.lit(True).alias("_matched"))
+    allowed = F.col("_matched").isNotNull()
     if guard is not None:
-        ok = ok & F.coalesce(guard, F.lit(False))
-    differs = F.lit(False)
-    for c in cols:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
-    joined = joined.withColumn("_applied", ok).withColumn("_changed", ok & differs)
-    new_cols = []
-    for c in table.columns:
-        if c in cols:
-            new_cols.append(F.when(F.col("_applied"), F.col(f"_new_{c}")).otherwise(F.col(c))
-                            .cast(dict(table.dtypes)[c]).alias(c))
-        elif c == "updated_at" and now is not None:
-            new_cols.append(F.when(F.col("_changed"), at_time(now))
-                            .otherwise(F.col(c)).alias(c))
-        else:
-            new_cols.append(F.col(c))
-    new_table = joined.select(*new_cols)
-    flags = (updates.select(key).join(
-        joined.filter(F.col("_matched_update").isNotNull())
-        .select(key, F.col("_applied").alias("applied"), F.col("_changed").alias("changed")),
-        key, "left")
-        .select(key, F.col("applied").isNotNull().alias("matched"),
-                F.coalesce("applied", F.lit(False)).alias("applied"),
-                F.coalesce("changed", F.lit(False)).alias("changed")))
-    return new_table, flags
+        allowed = allowed & F.coalesce(guard, F.lit(False))
+    # From here on a column holds the wanted value and _old_<column> the stored one.
+    rows = (table.join(u, key, "left").withColumn("_allowed", allowed)
+            .withColumns({f"_old_{c}": F.col(c) for c in cols}
+                         | {c: F.when(F.col("_allowed"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in cols}))
+    broken = integrity.breaks_rules(name, rows, cols) if name else F.lit(False)
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols], F.lit(False))
+    rows = (rows.withColumns({"_refused": F.col("_allowed") & broken, "_differs": differs})
+            .withColumn("_applied", F.col("_allowed") & ~F.col("_refused"))
+            .withColumn("_changed", F.col("_applied") & F.col("_differs")))
+    new = {c: F.when(F.col("_refused"), F.col(f"_old_{c}")).otherwise(F.col(c)) for c in cols}
+    if now is not None and "updated_at" in table.columns and "updated_at" not in cols:
+        new["updated_at"] = F.when(F.col("_changed"), at_time(now)).otherwise(F.col("updated_at"))
+    found = rows.filter("_matched").select(key, "_matched", "_refused", "_applied", "_changed")
+    flags = updates.select(key).join(found, key, "left").select(
+        key, *[F.coalesce(f"_{c}", F.lit(False)).alias(c) for c in ("matched", "refused", "applied", "changed")])
+    return rows.withColumns(new).select(*table.columns), flags

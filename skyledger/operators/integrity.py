@@ -105,6 +105,15 @@ def check_rules(t: dict, rules=None) -> DataFrame:
     return _union(frames)
 
 
+def breaks_rules(table: str, df: DataFrame, columns: list[str]) -> F.Column:
+    """True for the rows of ``df`` that break a rule of these columns or a row rule of the table."""
+    broken = [cond for name, cond in column_rules(table, df) if name.split(":")[0] in columns]
+    broken += [~canon(c).isin(allowed) for (owner, c), allowed in model.ENUMS.items()
+               if owner == table and c in columns]
+    broken += [~cond for owner, _, cond in row_rules() if owner == table]
+    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in broken], F.lit(False))
+
+
 def _key_cols(df: DataFrame, key: tuple[str, ...]) -> list[F.Column]:
     types = dict(df.dtypes)
     return [(collated(c) if types[c] == "string" else F.col(c)).alias(f"_k{i}")

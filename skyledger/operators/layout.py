@@ -30,10 +30,6 @@ def write_partitioned(df: DataFrame, path: str, by: str, cluster: list[str],
      .write.mode("overwrite").partitionBy(by).parquet(path))
 
 
-def partition_counts(path: str, df_reader, by: str) -> DataFrame:
-    return df_reader.parquet(path).groupBy(by).agg(F.count("*").alias("rows"))
-
-
 def write_clustered(t: dict, location: str, buckets: int | None = None) -> DataFrame:
     """Lay out the large tables for the lookups the schema's indexes serve.
 

@@ -78,6 +78,12 @@ def _key_exprs(df: DataFrame, key: str) -> F.Column:
     return collated(key) if t == "string" else F.col(key)
 
 
+def _by_known_key(rows: DataFrame, key: str, join) -> DataFrame:
+    """``join`` applied to the rows that have this key; the others match nothing and skip its shuffle."""
+    return (join(rows.filter(F.col(key).isNotNull()))
+            .unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True))
+
+
 def insert_ignore(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
     """Insert rows one at a time in order, skipping any that collides with an inserted row.
 
@@ -102,21 +108,21 @@ def insert_ignore(df: DataFrame, keys: list[str], order_cols: list[str]) -> Data
     while not undecided.isEmpty():
         first = undecided
         for c in kcols:
-            mins = undecided.filter(F.col(c).isNotNull()).groupBy(c).agg(F.min("_o").alias("_m"))
-            first = first.join(mins, c, "left").filter(F.col("_m").isNull()
-                                                       | (F.col("_m") == F.col("_o"))).drop("_m")
+            mins = undecided.filter(F.col(c).isNotNull()).groupBy(c).agg(F.min("_o").alias("_o"))
+            first = _by_known_key(first, c, lambda known: known.join(mins, [c, "_o"], "left_semi"))
         won = cut(first)
         inserted.append(won)
         rest = undecided.join(won.select("_o"), "_o", "left_anti")
         for c in kcols:
-            rest = rest.join(won.filter(F.col(c).isNotNull()).select(c), c, "left_anti")
+            taken = won.filter(F.col(c).isNotNull()).select(c)
+            rest = _by_known_key(rest, c, lambda known: known.join(taken, c, "left_anti"))
         undecided = cut(rest)
     ins = cut(reduce(lambda a, b: a.unionByName(b), inserted, rows.select("_o", *kcols).limit(0)))
     out = rows.join(ins.select("_o", F.lit(True).alias("_ins")), "_o", "left")
     conflict = None
     for k, c in zip(keys, kcols):
         holder = ins.filter(F.col(c).isNotNull()).select(c, F.col("_o").alias(f"_h{c}"))
-        out = out.join(holder, c, "left")
+        out = _by_known_key(out, c, lambda known: known.join(holder, c, "left"))
         hit = F.col(f"_h{c}").isNotNull() & (F.col(f"_h{c}") < F.col("_o"))
         conflict = (F.when(hit, k) if conflict is None else conflict.when(hit, k))
     return (out.withColumn("outcome", F.when(F.col("_ins"), "inserted").otherwise("skipped"))

@@ -22,7 +22,9 @@ PAID_PAYMENT = ["completed", "partially_refunded"]
 
 
 def _day_bounds(day) -> tuple[F.Column, F.Column]:
-    """[day 00:00, next day 00:00) as timestamp_ntz literals (a pushed range)."""
+    """[day 00:00, next day 00:00) as timestamp_ntz literals (a pushed range); None is the session's current day."""
+    if day is None:
+        return F.current_date().cast("timestamp_ntz"), F.date_add(F.current_date(), 1).cast("timestamp_ntz")
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return at_time(day), at_time(day + dt.timedelta(days=1))
@@ -73,7 +75,7 @@ def narrow(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
 def _pct(part: F.Column, total: F.Column) -> F.Column:
     """100 * part / total rounded half up to 2 places, in exact integer arithmetic."""
     doubled = part.cast("long") * 20000 + total
-    hundredths = (doubled - doubled % (total * 2)) / (total * 2)
+    hundredths = F.call_function("div", doubled, total * 2)
     return (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)")
 
 
@@ -188,8 +190,8 @@ def _occupancy(flights: DataFrame, counts: DataFrame, with_reserved: bool) -> Da
     return df.select(*cols)
 
 
-def daily_occupancy(t: dict, as_of, count_reserved: bool = False) -> DataFrame:
-    """Flights leaving on ``as_of``: share of seat rows booked (and reserved), fullest first."""
+def daily_occupancy(t: dict, as_of=None, count_reserved: bool = False) -> DataFrame:
+    """Flights leaving on ``as_of`` (today by default): share of seat rows booked (and reserved), fullest first."""
     fl = t["flights"].filter(_on_day("departure_time", as_of))
     seats = narrow(t["seats"], "flight_id", fl.select("flight_id"))
     return (_occupancy(fl, seat_counts_by_flight(seats), count_reserved)

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.operators import reports
+from skyledger.operators import audit, reports
+
+#: View name, the tables it needs and the report that it shows.
+VIEWS = [
+    ("v_flight_availability", {"flights", "airlines", "airports", "seats"}, reports.flight_availability),
+    ("v_passenger_bookings", {"bookings", "flights", "airports"}, reports.passenger_bookings),
+    ("v_occupancy", {"flights", "seats"}, reports.occupancy_report),
+    ("v_revenue", {"flights", "airlines", "bookings", "payments"}, reports.revenue_report),
+    ("v_audit_summary", {"audit_logs", "users"}, audit.audit_summary),
+]
 
 
 def register_views(spark: SparkSession, t: dict) -> list[str]:
-    """Expose every table and the two views by name; returns the registered names.
+    """Expose every table, and every view whose tables are given, by name; returns the registered names.
 
     v_flight_availability: every flight with its available seats;
-    v_passenger_bookings: bookings with flight number, cities and departure.
+    v_passenger_bookings: bookings with flight number, cities and departure;
+    v_occupancy: the share of seats taken on each flight;
+    v_revenue: bookings, gross, refunds and net of each flight;
+    v_audit_summary: audit rows with the acting user's name.
     Callers filter with bound parameters, e.g.
     ``spark.sql("SELECT * FROM v_passenger_bookings WHERE passenger_id = :p", args={"p": 1})``.
     """
@@ -19,10 +31,8 @@ def register_views(spark: SparkSession, t: dict) -> list[str]:
     for name, df in t.items():
         df.createOrReplaceTempView(name)
         names.append(name)
-    if {"flights", "airlines", "airports", "seats"} <= set(t):
-        reports.flight_availability(t).createOrReplaceTempView("v_flight_availability")
-        names.append("v_flight_availability")
-    if {"bookings", "flights", "airports"} <= set(t):
-        reports.passenger_bookings(t).createOrReplaceTempView("v_passenger_bookings")
-        names.append("v_passenger_bookings")
+    for name, needed, report in VIEWS:
+        if needed <= set(t):
+            report(t).createOrReplaceTempView(name)
+            names.append(name)
     return names

@@ -1,7 +1,7 @@
 """Structured Streaming forms of the request and access-log jobs.
 
-Every stream reads its log with an explicit schema, drops copies of a request
-with a watermark on the arrival time, and writes through a checkpointed query,
+Every stream reads its log with an explicit schema, drops copies of a request,
+and writes through a checkpointed query,
 so a stop and restart neither loses nor repeats rows.  Sinks written from
 ``foreachBatch`` go to one folder per batch id, overwritten on a replay of the
 same batch, which makes them idempotent.
@@ -76,28 +76,36 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+def _read_written(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows below ``root``; none when no batch has been written yet.  Any other fault is raised."""
+    none = spark.createDataFrame([], schema)
     try:
-        return spark.read.parquet(root).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(root).select(none.columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
 
 
 # ---------------------------------------------------------------- overlay state
 
 class Overlay:
-    """Changed rows of a table, one version per micro-batch."""
+    """Changed rows of a table, one version per micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key: str, schema):
+    Every ``merge_every``-th version holds the latest row of every key changed so
+    far, so a batch reads at most that many versions, however long the stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, key: str, schema, merge_every: int = 16):
         self.spark, self.root, self.key, self.schema = spark, os.path.join(root, name), key, schema
+        self.merge_every = merge_every
 
     def rows_before(self, batch_id: int) -> DataFrame:
         """The latest overlay row per key written by batches before ``batch_id``."""
-        try:
-            df = self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        df = df.filter(F.col("batch_id") < batch_id)
+        merged = (batch_id - 1) // self.merge_every * self.merge_every
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        df = (_read_written(self.spark, self.root, f"{fields}, batch_id long")
+              .filter((F.col("batch_id") >= merged) & (F.col("batch_id") < batch_id)))
         cols = [f.name for f in self.schema.fields]
         latest = df.groupBy(self.key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
         return latest.select("_r.*")
@@ -107,6 +115,9 @@ class Overlay:
         return base.join(over.select(self.key), self.key, "left_anti").unionByName(over)
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id % self.merge_every == 0:
+            before = self.rows_before(batch_id)
+            changed = changed.unionByName(before.join(changed.select(self.key), self.key, "left_anti"))
         changed.write.mode("overwrite").parquet(_batch_path(self.root, batch_id))
 
 
@@ -308,14 +319,14 @@ def stream_reservations(spark: SparkSession, location: str, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """One holder per seat while reserve, confirm and cancel requests stream in."""
     sinks = run_request_stream(spark, location, work_dir, False, max_files_per_trigger)
-    return _read_batches(spark, sinks["outcomes"], _OUTCOME_SCHEMA)
+    return _read_written(spark, sinks["outcomes"], _OUTCOME_SCHEMA)
 
 
 def stream_audit(spark: SparkSession, location: str, work_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Audit rows for every change the request stream makes, tagged by request."""
     sinks = run_request_stream(spark, location, work_dir, True, max_files_per_trigger)
-    return _read_batches(spark, sinks["audit"], _AUDIT_SCHEMA)
+    return _read_written(spark, sinks["audit"], _AUDIT_SCHEMA)
 
 
 def stream_availability(spark: SparkSession, location: str, work_dir: str,
@@ -339,10 +350,7 @@ def stream_availability(spark: SparkSession, location: str, work_dir: str,
          os.path.join(work_dir, "_checkpoints", "availability"))
     t = {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(location, n))
          for n in ("flights", "airlines", "airports", "seats")}
-    try:
-        d = spark.read.parquet(totals_path)
-    except AnalysisException:
-        d = spark.createDataFrame([], "flight_id long, delta long")
+    d = _read_written(spark, totals_path, "flight_id long, delta long")
     opening = reports.flight_availability(t)
     return (opening.join(d, "flight_id", "left")
             .withColumn("available_seats",

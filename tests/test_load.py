@@ -130,6 +130,22 @@ def test_update_rows_guard_and_changed_flag(spark):
                    9: (False, False, False)}
 
 
+def test_update_rows_refuses_what_breaks_a_constraint(spark):
+    from decimal import Decimal as D
+    from skyledger.operators.changes import update_rows
+    # Made-up payments and updates: an unknown status, a refund above the amount, a missing status, a good one.
+    table = spark.createDataFrame([(i, "completed", D("10.00"), D("0.00")) for i in range(1, 5)],
+                                  "payment_id long, payment_status string, amount decimal(10,2), refund_amount decimal(10,2)")
+    updates = spark.createDataFrame(
+        [(1, "lost", D("1.00")), (2, "refunded", D("10.01")), (3, None, D("1.00")), (4, "refunded", D("10.00"))],
+        "payment_id long, payment_status string, refund_amount decimal(10,2)")
+    new, flags = update_rows(table, "payment_id", updates, name="payments")
+    assert sorted((r.payment_id, r.payment_status, r.refund_amount) for r in new.collect()) == [
+        (1, "completed", D("0.00")), (2, "completed", D("0.00")), (3, "completed", D("0.00")), (4, "refunded", D("10.00"))]
+    assert {r.payment_id: (r.refused, r.applied) for r in flags.collect()} == {
+        1: (True, False), 2: (True, False), 3: (True, False), 4: (False, True)}
+
+
 def test_rekey_rows_follows_every_reference(spark, sf):
     t = load_tables(spark, sf, "airports", "flights")
     mapping = t["airports"].select(F.col("airport_id").alias("old_id"),

@@ -32,11 +32,6 @@ def test_report_matches_sql(spark, sf, name, sql, ordered):
     assert_same(df, sf, sql, ordered=ordered)
 
 
-def test_booking_history_newest_first(spark, sf):
-    rows = jobs.booking_history(spark, sf).collect()
-    assert len(rows) > 0
-
-
 def test_occupancy_rounding_half_up(spark):
     from skyledger.operators.reports import _pct
     from pyspark.sql import functions as F

@@ -185,3 +185,18 @@ def test_a_confirm_sees_earlier_refunds_of_its_batch(spark):
     model = replay_model(tables, [{"booking_ref": None} | r for r in requests],
                          ("confirm", "refund"), time_col="received_at")[0]
     assert {k: v[0] for k, v in model.items()} == got
+
+
+def test_changed_rows_are_merged_every_few_batches(spark, tmp_path):
+    from pyspark.sql import types as T
+    from skyledger.streaming.streams import Overlay
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("value", T.StringType())])
+    state = Overlay(spark, str(tmp_path), "made_up", "id", schema, merge_every=2)
+    for batch in range(5):
+        state.write(spark.createDataFrame([(0, f"v{batch}"), (batch + 1, "new")], schema), batch)
+    # A batch that runs again after a failure leaves the same state.
+    state.write(spark.createDataFrame([(0, "v4"), (5, "new")], schema), 4)
+    assert sorted(map(tuple, state.rows_before(5).collect())) == [(0, "v4"), *[(i, "new") for i in range(1, 6)]]
+    assert sorted(map(tuple, state.rows_before(2).collect())) == [(0, "v1"), (1, "new"), (2, "new")]
+    merged = spark.read.parquet(str(tmp_path / "made_up" / "batch_id=4"))
+    assert sorted(map(tuple, merged.collect())) == [(0, "v4"), *[(i, "new") for i in range(1, 6)]]
