@@ -14,26 +14,43 @@ from skyledger.llm import benchmarks, encoding, graph, languages, lines, queries
 from skyledger.session import cut
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number for each row, as ids can be null or repeated."""
+    return cut(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told, with that language; texts without a letter go."""
-    found = languages.predict_languages(docs, languages.learn_profiles(docs), docs.columns)
-    return (found.where(F.col("lang_pred") != languages.UNKNOWN)
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    """Documents with their language; texts without a letter go.
+
+    A text with letters whose language can't be told keeps the language that it came with.
+    """
+    found = languages.predict_languages(docs.withColumn("_letter", F.col("text").rlike(r"\p{L}")),
+                                        languages.learn_profiles(docs), [*docs.columns, "_letter"])
+    told = F.col("lang_pred") != languages.UNKNOWN
+    return found.where(told | F.col("_letter")).withColumn("lang", F.when(told, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one; those left without a word go."""
-    again = lines.repeated_lines(docs).where(F.size("repeated") > 0).select(F.col("doc_id").alias("_id"), "repeated")
-    joined = docs.join(again.dropDuplicates(["_id"]), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    rows = _numbered(docs)
+    # Lines are in the order of doc_id; the row number tells rows with the same id, or none, apart.
+    again = (lines.repeated_lines(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
+             .where(F.size("repeated") > 0).select(F.col("doc_id._row").alias("_row"), "repeated"))
     text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(lines.without_lines("text", "repeated"))
-    return (joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return (rows.join(again, "_row", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .where(F.trim("text") != "").select(docs.columns))
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near copies: the one with the least doc_id."""
-    extra = cut(similar.similar_documents(docs).where("doc_id != component_id").select("doc_id"))
-    return graph.drop_keys(docs, extra, "doc_id").select(docs.columns)
+    """One document of each class of near copies: the one with the least doc_id; one without an id only if none has one."""
+    rows = _numbered(docs)
+    families = cut(similar.similar_documents(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id"))
+    several = families.where("_row != component_id").select("component_id").distinct()
+    members = cut(families.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row")
+                  .select("component_id", "_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("place")))
+    first = members.groupBy("component_id").agg(F.min("place").getField("_row").alias("first"))
+    extra = cut(members.join(first, "component_id").where("_row != first").select("_row"))
+    return graph.drop_keys(rows, extra, "_row").select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
