@@ -11,6 +11,7 @@ import base64
 import hashlib
 import re
 import struct
+import uuid
 
 import pyarrow as pa
 import pyarrow.fs
@@ -49,10 +50,14 @@ def _record(headers: list[tuple[str, str]], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """A response record, or a revisit record without the payload if an earlier page has the same one."""
+def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """A response record, or a revisit record without the payload if an earlier page has the same one.
+
+    A page without an id gets a random record id.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{name}>"),
                ("WARC-Date", date), ("Content-Type", "application/http; msgtype=response"),
                ("WARC-Payload-Digest", "sha1:" + payload_digest(payload))]
     if url is not None:
@@ -104,13 +109,18 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     empty.  Of equal payloads the page with the least page_id becomes a response
     record, the others become revisits that refer to it.  Archives lie in the
     shared checkpoint folder.  Other columns are ignored.
+
+    Rows that share a page_id share its record id, and a revisit's payload digest
+    tells which of their payloads it means; those that also share the payload are
+    all responses.  A page without an id is a revisit if a page with an id has its
+    payload, else a response.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    digests = pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    refers = digests.join(first, "digest").select("page_id", "first_id").distinct()
+    digested = pages.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")), 256))
+    first = digested.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    rows = digested.join(first, "digest").drop("digest")
     folder = new_work_dir(pages.sparkSession, "archives")
-    return cut(pages.join(refers, "page_id").mapInArrow(_write(folder, _dictionary(pages), date), "path string, records long"))
+    return cut(rows.mapInArrow(_write(folder, _dictionary(pages), date), "path string, records long"))
 
 
 def _frames(source):

@@ -22,7 +22,7 @@ def vocabulary_path(name: str, path: str | None = None) -> str:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read them back, and say for each page how it was stored."""
     records = archives.read_archives(archives.write_archives(_table(spark, folder, "pages")), with_payload=False)
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           number("refers_to").alias("refers_to"), "error")
 

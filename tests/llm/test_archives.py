@@ -28,6 +28,18 @@ def test_pages_come_back(spark):
             assert (r.record_type, r.refers_to, r.payload) == ("revisit", f"<urn:page:{first[h or '']}>", None)
 
 
+def test_pages_with_null_and_repeated_ids(spark):
+    pages = [(None, "only here"), (None, "shared"), (1, "shared"), (2, "one"), (2, "other"), (3, "other"), (4, "twice"), (4, "twice")]
+    table = spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string")
+    records = archives.read_archives(archives.write_archives(table)).collect()
+    names = [r.record_id for r in records if r.record_id.startswith("<urn:uuid:")]
+    assert len(names) == len(set(names)) == 2
+    found = sorted((r.record_id if r.record_id not in names else "", r.payload_digest, r.refers_to or "", bytes(r.payload or b"")) for r in records)
+    row = lambda i, h, to=None: (f"<urn:page:{i}>" if i else "", archives.payload_digest(h.encode()), f"<urn:page:{to}>" if to else "", b"" if to else h.encode())
+    refers = {1: 1, 5: 2}
+    assert found == sorted(row(i, h, refers.get(k)) for k, (i, h) in enumerate(pages))
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     assert archives.read_archives(archives.write_archives(table)).count() == 0
