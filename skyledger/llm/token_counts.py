@@ -9,6 +9,7 @@ token is counted for the section that its place falls in.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: How a text is split before pairs are merged; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of the pattern's white space that are longer than its matcher should have to step back through.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 _COLUMNS = ["doc_id", "section", "start", "end", "n_tokens"]
 
 
@@ -39,16 +42,32 @@ def section_counts(text: str, ids: np.ndarray, lengths: np.ndarray, starts: np.n
     return starts, np.append(starts[1:], len(character)), np.bincount(place[place >= 0], minlength=len(starts))
 
 
+def encode_text(text: str, encoder: tiktoken.Encoding, whole: tiktoken.Encoding) -> list[int]:
+    """The tokens of a text, with very long runs of white space taken out of the pattern's hands.
+
+    The pattern makes such a run one piece, but leaves its last character to what
+    follows.  ``whole`` encodes that piece; it has the same vocabulary and takes
+    any white space as one piece.
+    """
+    ids, at = [], 0
+    for m in _LONG_SPACE.finditer(text):
+        end = m.end() - (m.end() < len(text))
+        ids += encoder.encode_ordinary(text[at:m.start()]) + whole.encode_ordinary(text[m.start():end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def _count(ranks: dict[bytes, int], rule: str):
     def run(batches):
         encoder = tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        whole = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         lengths[list(ranks.values())] = [len(t) for t in ranks]
         for b in batches:
             found, rows = [], []
             for k, (text, given) in enumerate(zip(b.column(1).to_pylist(), b.column(2).to_pylist())):
                 starts = None if given is None else np.unique([s for s in given if s is not None and 0 <= s <= len(text or "")]).astype(np.int64)
-                ids = np.array(encoder.encode_ordinary(text or ""), np.int64)
+                ids = np.array(encode_text(text or "", encoder, whole), np.int64)
                 found.append(section_counts(text or "", ids, lengths, starts, rule))
                 rows.append(np.full(len(found[-1][0]), k))
             if found:

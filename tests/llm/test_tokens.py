@@ -38,6 +38,14 @@ def test_every_token_is_counted_once(make, odd, rule):
     assert total == {r.doc_id: len(plain.encode_ordinary(r.text or "")) for r in docs.collect()}
 
 
+def test_a_very_long_run_of_white_space(make):
+    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    count = lambda *texts: [r.n for r in section_tokens(make(list(enumerate(texts))), path).groupBy("doc_id").agg({"n_tokens": "sum"})
+                            .withColumnRenamed("sum(n_tokens)", "n").orderBy("doc_id").collect()]
+    short, more, long = count("a" + " " * 100_000 + "b", "a" + " " * 200_000 + "b", "a" + " " * 2_000_000 + "b")
+    assert long - short == 19 * (more - short)
+
+
 def test_a_token_across_a_border_follows_the_rule(make):
     from pyspark.sql import functions as F
     docs = make([(1, "the hello")]).withColumn("starts", F.array(F.lit(0), F.lit(6)))
