@@ -19,7 +19,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_ALNUM = re.compile(r"[A-Za-z0-9]")
+
+#: Characters of an account number, without spaces, by country.
+IBAN_LENGTHS = {x[:2]: int(x[2:]) for x in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 "
+    "LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 "
+    "QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
 
 #: Words that speak for a kind when they stand close to a span.
 CONTEXT = {
@@ -63,6 +71,26 @@ def _emails(text: str):
         at = text.find("@", free)
 
 
+def _ibans(text: str):
+    """Account numbers from left to right.
+
+    A number may be followed by upper-case words or digits that look like more of
+    it.  Its country says where it ends; for other countries the longest end that
+    the checksum confirms counts.
+    """
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 4
+        for end in range(m.end(), m.start() + 14, -1):
+            if text[end - 1] == " " or _ALNUM.match(text, end):
+                continue
+            number = text[m.start():end].replace(" ", "")
+            if len(number) == IBAN_LENGTHS.get(number[:2], max(len(number), 15)) and mod97(number):
+                yield m.start(), end
+                at = end
+                break
+
+
 def _digits(s: str) -> str:
     return "".join(c for c in s if "0" <= c <= "9")
 
@@ -73,7 +101,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     out += [("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     out += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    out += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    out += [("iban", *s) for s in _ibans(text)]
     return out
 
 

@@ -72,6 +72,10 @@ def test_several_passes_find_the_same(spark, make, monkeypatch):
     ("card 4111 1111 1111 1111 or 4111 1111 1111 1112", [("card", 5, 24)]),
     ("+49 (30) 1234-567, +1 23", [("phone", 0, 17)]),
     ("IBAN GB82 WEST 1234 5698 7654 32.", [("iban", 5, 32)]),
+    ("DE89 3704 0044 0532 0130 00 BIC: X", [("iban", 0, 27)]),
+    ("DE89370400440532013000 2024-01-01", [("iban", 0, 22)]),
+    ("AB12 DE89370400440532013000 GB82WEST12345698765432", [("iban", 5, 27), ("iban", 28, 50)]),
+    ("DE89370400440532013000x", []),
     ("", []),
 ])
 def test_spans(text, spans):
