@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import archives, benchmarks, encoding, languages, lines, personal_data, seen, similar, token_counts, toxicity
+from skyledger.llm import archives, benchmarks, encoding, languages, lines, personal_data, seen, similar, token_counts, toxicity, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,14 @@ def line_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None)
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and network addresses, card, phone and account numbers in each document."""
     return personal_data.personal_data(_table(spark, folder, "documents"))
+
+
+#: Host, path and verdict of each rule.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_pages(spark: SparkSession, folder: str, rules: list = URL_RULES) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    table = spark.createDataFrame(rules, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), table)
