@@ -122,6 +122,32 @@ def json_fields(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: _fields_of(t, decoder))
 
 
+class _Number(str):
+    """A number as it is written."""
+
+
+def json_number(key: str):
+    """A function of a text column: the number that ``key`` has in the JSON object, as decimal text.
+
+    Null when the text is null or not a JSON object, or the value is no number.  Of a
+    repeated key the last value counts.
+    """
+    @F.pandas_udf(T.StringType())
+    def number(texts: pd.Series) -> pd.Series:
+        decoder = json.JSONDecoder(parse_constant=_refuse, parse_float=_Number, parse_int=_Number)
+
+        def read(text):
+            try:
+                found = decoder.decode(text) if text is not None else None
+            except (ValueError, RecursionError):
+                return None
+            value = found.get(key) if isinstance(found, dict) else None
+            return str(value) if isinstance(value, _Number) else None
+
+        return texts.map(read)
+    return number
+
+
 @F.pandas_udf(T.BooleanType())
 def _json_parses(texts: pd.Series) -> pd.Series:
     decoder = _decoder()

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from skyledger import model
 from skyledger.functions import at_time
-from skyledger.operators import (access, audit, bookings, changes, integrity, keys, layout, load,
-                                 reports, requests, views)
+from skyledger.operators import (access, audit, bookings, change_log, changes, duplicates, history, integrity, keys,
+                                 layout, load, no_shows, reports, requests, views)
 from skyledger.plans import validate
 from skyledger.session import cut, new_work_dir
 from skyledger.sources.tables import load_tables
@@ -34,6 +34,8 @@ HISTORY_PASSENGER = 1
 OCCUPANCY_DAY = dt.date(2026, 6, 20)
 ACTIVE_AT = dt.datetime(2026, 6, 1)
 INSERT_CUTOFF = dt.datetime(2026, 5, 1)
+BOOKINGS_AT = dt.datetime(2026, 1, 1)
+NO_SHOW_CUTOFF = dt.datetime(2026, 5, 1)
 
 
 # ---------------------------------------------------------------- reports
@@ -269,6 +271,21 @@ def compact_audit_logs(spark: SparkSession, data_dir: str,
     return _written(spark, os.path.join(out_dir, "audit_logs")).select(*df.columns)
 
 
+def bookings_as_of(spark: SparkSession, data_dir: str, at=BOOKINGS_AT) -> DataFrame:
+    """The bookings as they stood at a past moment, rebuilt from the audit log."""
+    return history.bookings_as_of(load_tables(spark, data_dir, "audit_logs"), at)
+
+
+def reconcile_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and payments whose present state the audit log doesn't account for."""
+    return history.reconcile_audit_log(load_tables(spark, data_dir, "audit_logs", "bookings", "payments"))
+
+
+def sales_by_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fare that a flight has had, how long it was in force and what was sold under it."""
+    return history.sales_by_fare(load_tables(spark, data_dir, "audit_logs", "flights", "bookings"))
+
+
 # ---------------------------------------------------------------- booking changes
 
 _BOOKING_INPUTS = ("change_requests", "seats", "bookings", "payments", "passengers", "flights")
@@ -363,6 +380,18 @@ def audit_booking_status(spark: SparkSession, data_dir: str,
     return audit.audit_booking_status(before, after)
 
 
+def apply_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply requests of all kinds in one order; writes the new tables, audit rows, fares and outcomes."""
+    out_dir = out_dir or new_work_dir(spark, "apply_change_log")
+    t = _change_tables(spark, data_dir)
+    change = change_log.apply_change_log(t, t["change_requests"])
+    results = {**change.tables, "audit_logs_appended": change.audit, "flight_price_history_appended": change.fare_history,
+               "violations": change.violations, "outcomes": change.outcomes}
+    for name, rows in results.items():
+        _write(rows, os.path.join(out_dir, name))
+    return _written(spark, os.path.join(out_dir, "outcomes"))
+
+
 # ---------------------------------------------------------------- keyed changes
 
 def _keyed_change(spark, change: changes.KeyedChange, out_dir: str, table: str) -> DataFrame:
@@ -535,6 +564,12 @@ def write_partitioned_bookings(spark: SparkSession, data_dir: str,
             .select(F.col("region_id").cast("long"), "rows"))
 
 
+def write_airline_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write flights with their seats, bookings and payments by airline and year; rows per shard."""
+    t = load_tables(spark, data_dir, "flights", "seats", "bookings", "payments")
+    return layout.write_airline_shards(t, out_dir or new_work_dir(spark, "write_airline_shards"))
+
+
 def write_clustered_tables(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Lay the large tables out for their lookups; rows per written table."""
@@ -570,6 +605,16 @@ def delete_passengers(spark: SparkSession, data_dir: str,
     return _written(spark, os.path.join(out_dir, "outcomes"))
 
 
+def merge_duplicate_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep one record of each passenger; writes the new passengers, bookings and users."""
+    out_dir = out_dir or new_work_dir(spark, "merge_duplicate_passengers")
+    removed, new = duplicates.merge_duplicate_passengers(load_tables(spark, data_dir, "passengers", "bookings", "users"))
+    for name, df in new.items():
+        _write(df, os.path.join(out_dir, name))
+    _write(removed, os.path.join(out_dir, "removed"))
+    return _written(spark, os.path.join(out_dir, "removed"))
+
+
 def rekey_airports(spark: SparkSession, data_dir: str, offset: int = 10000,
                    out_dir: str | None = None, mapping: DataFrame | None = None) -> DataFrame:
     """Give airports new ids and carry them to the flights.
@@ -654,3 +699,8 @@ def passenger_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed bookings, no-shows and no-show share per flight."""
     return reports.no_show_report(load_tables(spark, data_dir, "bookings", "flights"))
+
+
+def predict_no_shows(spark: SparkSession, data_dir: str, cutoff=NO_SHOW_CUTOFF) -> DataFrame:
+    """How likely the passengers of coming flights are not to show up."""
+    return no_shows.predict_no_shows(load_tables(spark, data_dir, "bookings", "flights"), cutoff)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import at_time, canon, json_fields, json_object, json_valid, left_join_spread
+from skyledger.functions import at_time, canon, json_fields, json_number, json_object, json_valid, left_join_spread
 from skyledger.model import ECONOMY_CLASS_ID
 from skyledger.plans.ranking import row_numbers
 
@@ -179,30 +179,21 @@ def latest_audit_rows(t: dict, n: int = 10) -> DataFrame:
             .orderBy(F.col("log_id").desc()))
 
 
-def _object_number(col: str, key: str) -> F.Column:
-    """The numeric value of ``key`` in a JSON object text, else null."""
-    v = F.try_parse_json(col)
-    is_obj = F.schema_of_variant(v).startswith("OBJECT")
-    field = F.try_variant_get(v, f"$.{key}", "variant")
-    kind = F.schema_of_variant(field)
-    numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT",
-                                                     "DOUBLE", "FLOAT")
-    return F.when(is_obj & numeric, F.try_variant_get(v, f"$.{key}", "decimal(10,2)"))
-
-
 def price_history_from_audit(t: dict) -> DataFrame:
     """Fare history per flight rebuilt from the price_updated audit rows.
 
+    Rows whose values are not both JSON objects with a number as base_price are left out.
     ``seq`` numbers each flight's changes by (created_at, log_id) with the
     skew-safe ranking, so a flight with very many changes is still split.
     """
     log = t["audit_logs"].filter((F.col("action") == "price_updated")
                                  & (F.col("entity_type") == "flight"))
+    base_price = json_number("base_price")
     rows = (distinct_log(log)
             .select("log_id", F.col("entity_id").alias("flight_id"),
                     F.lit(ECONOMY_CLASS_ID).cast("smallint").alias("class_id"),
-                    _object_number("old_value", "base_price").alias("old_price"),
-                    _object_number("new_value", "base_price").alias("new_price"),
+                    base_price("old_value").try_cast("decimal(10,2)").alias("old_price"),
+                    base_price("new_value").try_cast("decimal(10,2)").alias("new_price"),
                     F.col("user_id").alias("changed_by"), F.col("created_at").alias("changed_at"))
             .filter(F.col("old_price").isNotNull() & F.col("new_price").isNotNull()))
     ranked = row_numbers(rows, ["changed_at", "log_id"], ["flight_id"], name="seq")

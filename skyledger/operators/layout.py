@@ -9,6 +9,7 @@ key over several writers instead of one.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,3 +95,42 @@ def write_bucketed(t: dict, database: str, location: str, buckets: int) -> DataF
                             F.lit("").alias("partitioned_by"),
                             F.lit(f"bucketed:{buckets}:booking_id").alias("clustered_by")))
     return rows[0].unionByName(rows[1])
+
+
+def airline_shards(t: dict) -> dict:
+    """Flights, seats, bookings and payments with the airline whose shard they belong to.
+
+    ``shard_airline_id`` is the airline of the row's flight, which payments reach through
+    their booking; ``booking_year`` is the year of the booking.  Both are null where the
+    flight or booking is missing.  The rows themselves stay as they are.
+    """
+    airline = t["flights"].select(F.col("flight_id").alias("_flight"), F.col("airline_id").alias("shard_airline_id"))
+    of_flight = lambda rows: rows.join(airline, F.col("flight_id") == F.col("_flight"), "left").drop("_flight")
+    bookings = of_flight(t["bookings"]).withColumn("booking_year", F.year("reserved_at"))
+    place = bookings.select(F.col("booking_id").alias("_booking"), "shard_airline_id", "booking_year")
+    payments = t["payments"].join(place, F.col("booking_id") == F.col("_booking"), "left").drop("_booking")
+    return {"flights": t["flights"].withColumn("shard_airline_id", F.col("airline_id")), "seats": of_flight(t["seats"]),
+            "bookings": bookings, "payments": payments}
+
+
+def write_airline_shards(t: dict, location: str) -> DataFrame:
+    """Write each table in folders by airline, bookings and payments also by year; count the rows of each.
+
+    A shard is complete in itself: a flight's seats, bookings and payments lie in the same
+    airline's folders.  Rows are dealt to the writers by ranges of (airline, year, key), so a
+    large airline has several writers and a small one few files.
+    """
+    spark = t["flights"].sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = []
+    for name, rows in airline_shards(t).items():
+        by = [c for c in ("shard_airline_id", "booking_year") if c in rows.columns]
+        key = rows.columns[0]
+        path = os.path.join(location, name)
+        (rows.repartitionByRange(n, *by, key).sortWithinPartitions(*by, key)
+         .write.mode("overwrite").partitionBy(*by).parquet(path))
+        year = F.col("booking_year").cast("int") if "booking_year" in by else F.lit(None).cast("int")
+        counts.append(spark.read.schema(rows.schema).parquet(path)
+                      .groupBy(F.lit(name).alias("table_name"), F.col("shard_airline_id").alias("airline_id"), year.alias("booking_year"))
+                      .agg(F.count("*").alias("rows")))
+    return reduce(DataFrame.unionByName, counts)
