@@ -58,7 +58,8 @@ class ReplayConfig:
       requests for different seats.
     booking_mode: reserve requests are bookings: the reference is generated,
       the seat is priced, the class must match and a pending payment is added.
-    departed_check: refuse reserve requests made at or after departure.
+    departed_check: refuse requests that come, by ``time_col``, at or after the
+      departure of their seat's flight; a seat without a known flight never departs.
     """
     kinds: tuple = ("reserve", "confirm", "cancel")
     time_col: str = "requested_at"
@@ -158,7 +159,7 @@ class Replay:
             dep = (t["flights"].select("flight_id", "departure_time")
                    .join(r.select("flight_id"), "flight_id", "left_semi"))
             out = out.join(dep, "flight_id", "left")
-            checks.append((F.col("requested_at") >= F.col("departure_time"), "departed"))
+            checks.append((F.col(cfg.time_col) >= F.col("departure_time"), "departed"))
         if cfg.booking_mode:
             checks.append((F.col("class_id").isNotNull()
                            & (F.col("class_id") != F.col("seat_class")), "class_mismatch"))
@@ -207,6 +208,12 @@ class Replay:
                .withColumn("paid", F.col("_stays_paid") | (F.col("o") < F.col("_paid_until")))
                .drop("_stays_paid", "_paid_until"))
         outcome = F.when(F.col("bkey").isNull(), "not_found")
+        if self.cfg.departed_check:
+            flight = (t["seats"].join(out.select("seat_id"), "seat_id", "left_semi")
+                      .select("seat_id", F.col("flight_id").alias("_sflight")))
+            leaves = t["flights"].select(F.col("flight_id").alias("_sflight"), F.col("departure_time").alias("_leaves"))
+            out = out.join(flight.join(leaves, "_sflight").select("seat_id", "_leaves"), "seat_id", "left")
+            outcome = outcome.when(F.col(self.cfg.time_col) >= F.col("_leaves"), "departed")
         return (out.withColumn("paid", F.coalesce("paid", F.lit(False)))
                 .withColumn("static_outcome", outcome)
                 .withColumn("ref", F.lit(None).cast("string"))

@@ -10,8 +10,9 @@ Stateful booking logic (one holder per seat, unique references, new ids in
 processing order) runs the batch replay engine on each micro-batch against the
 current tables.  The state between micro-batches is an overlay of the rows the
 stream has changed, versioned by batch id: the current table is the base table
-with the latest overlay rows in place of the originals.  It grows with the
-changes the stream makes, never with the base tables.
+with the latest overlay rows in place of the originals.  It holds seats and
+bookings until their flight departs; then nothing can change them any more, and
+their final rows move to an archive that is only added to.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARRIVAL_ORDER = ["received_at", "request_id"]
 
+#: Every so many micro-batches the changed rows are merged into one version, and those of departed flights leave the state.
+MERGE_EVERY = 16
+
 
 def stream_source(location: str, name: str) -> str:
     """A path ``readStream`` accepts for a table stored as one file or a folder."""
@@ -94,30 +98,42 @@ class Overlay:
 
     Every ``merge_every``-th version holds the latest row of every key changed so
     far, so a batch reads at most that many versions, however long the stream runs.
+    Rows that a merge finds settled go to the archive instead, once and for good.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key: str, schema, merge_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str, name: str, key: str, schema, merge_every: int | None = None):
         self.spark, self.root, self.key, self.schema = spark, os.path.join(root, name), key, schema
-        self.merge_every = merge_every
+        self.archive = os.path.join(root, f"{name}_settled")
+        self.merge_every = merge_every or MERGE_EVERY
+
+    def _written(self, root: str) -> DataFrame:
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        return _read_written(self.spark, root, f"{fields}, batch_id long")
 
     def rows_before(self, batch_id: int) -> DataFrame:
         """The latest overlay row per key written by batches before ``batch_id``."""
         merged = (batch_id - 1) // self.merge_every * self.merge_every
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        df = (_read_written(self.spark, self.root, f"{fields}, batch_id long")
+        df = (self._written(self.root)
               .filter((F.col("batch_id") >= merged) & (F.col("batch_id") < batch_id)))
         cols = [f.name for f in self.schema.fields]
         latest = df.groupBy(self.key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
         return latest.select("_r.*")
 
     def current(self, base: DataFrame, batch_id: int) -> DataFrame:
-        over = self.rows_before(batch_id)
+        settled = self._written(self.archive).filter(F.col("batch_id") < batch_id).drop("batch_id")
+        over = self.rows_before(batch_id).unionByName(settled)
         return base.join(over.select(self.key), self.key, "left_anti").unionByName(over)
 
-    def write(self, changed: DataFrame, batch_id: int) -> None:
+    def write(self, changed: DataFrame, batch_id: int, settled=None) -> None:
+        """Add a version; ``settled`` picks those of some rows that can't change any more."""
         if batch_id % self.merge_every == 0:
             before = self.rows_before(batch_id)
             changed = changed.unionByName(before.join(changed.select(self.key), self.key, "left_anti"))
+            if settled is not None:
+                changed = changed.persist()
+                done = settled(changed)
+                done.write.mode("overwrite").parquet(_batch_path(self.archive, batch_id))
+                changed = changed.join(done.select(self.key), self.key, "left_anti")
         changed.write.mode("overwrite").parquet(_batch_path(self.root, batch_id))
 
 
@@ -240,10 +256,16 @@ class RequestStreamState:
                 t[name] = ov.current(t[name], batch_id)
         return t
 
-    def save(self, name: str, new_table: DataFrame, changed_keys: DataFrame, batch_id: int) -> None:
+    def save(self, name: str, new_table: DataFrame, changed_keys: DataFrame, batch_id: int, settled=None) -> None:
         ov = self.overlays[name]
         ov.write(new_table.join(changed_keys.select(ov.key).distinct(), ov.key, "left_semi"),
-                 batch_id)
+                 batch_id, settled)
+
+    def departed_by(self, now):
+        """Picks the seats or bookings whose seat's flight has left; requests come in the order of their arrival."""
+        gone = self.base["flights"].filter(F.col("departure_time") <= F.lit(now).cast("timestamp_ntz")).select("flight_id")
+        seats = self.base["seats"].select("seat_id", "flight_id").join(gone, "flight_id", "left_semi").select("seat_id")
+        return lambda rows: rows.join(seats, "seat_id", "left_semi")
 
 
 def _reservation_batch(t: dict, batch: DataFrame):
@@ -282,8 +304,9 @@ def run_request_stream(spark: SparkSession, location: str, work_dir: str, with_c
             ref = changes.apply_refunds(t, batch, ARRIVAL_ORDER)
             t["first_refunds"] = changes.first_refunds(ref, batch, ARRIVAL_ORDER)
         res, new, changed_bookings, deltas = _reservation_batch(t, batch)
-        state.save("seats", new["seats"], res.seat_changes, batch_id)
-        state.save("bookings", new["bookings"], changed_bookings, batch_id)
+        settled = state.departed_by(batch.agg(F.max("received_at").cast("string")).first()[0])
+        state.save("seats", new["seats"], res.seat_changes, batch_id, settled)
+        state.save("bookings", new["bookings"], changed_bookings, batch_id, settled)
         audit = [res.audit]
         if with_changes:
             fare = changes.apply_fare_changes(t, batch, ARRIVAL_ORDER)

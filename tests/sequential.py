@@ -54,6 +54,10 @@ def replay_model(tables: dict, requests: list[dict], kinds, ref_conflict=False,
                     _seat_key(r["flight_id"], r["seat_number"]))
         conflict = {k for k, v in by_ref.items() if len(v) > 1}
 
+    def departed(request, seat_id):
+        flight = flights.get(seats[seat_id]["flight_id"]) if seat_id in seats else None
+        return departed_check and flight is not None and request[time_col] >= flight["departure_time"]
+
     out = {}
     for r in reqs:
         kind = r["kind"]
@@ -74,7 +78,7 @@ def replay_model(tables: dict, requests: list[dict], kinds, ref_conflict=False,
                 res = ("invalid", None)
             elif sid is None:
                 res = ("seat_not_found", None)
-            elif departed_check and r["requested_at"] >= flights[r["flight_id"]]["departure_time"]:
+            elif departed(r, sid):
                 res = ("departed", None)
             elif booking_mode and r["class_id"] is not None and r["class_id"] != seat["class_id"]:
                 res = ("class_mismatch", None)
@@ -96,6 +100,8 @@ def replay_model(tables: dict, requests: list[dict], kinds, ref_conflict=False,
             b = bookings.get(r["booking_id"])
             if b is None:
                 res = ("not_found", None)
+            elif departed(r, b["seat_id"]):
+                res = ("departed", None)
             elif kind == "confirm":
                 others = on_seat.get(b["seat_id"], set()) - {b["booking_id"]}
                 if b["st"] != "reserved":

@@ -62,6 +62,41 @@ def test_stream_reservations_equal_sequential_model_across_batches_and_restart(s
     assert got == want
 
 
+def test_seats_leave_the_state_when_their_flight_departs(spark, tmp_path, monkeypatch):
+    """Made-up requests: a seat is reserved and its flight departs; late requests for it change nothing."""
+    monkeypatch.setattr(streams, "MERGE_EVERY", 1)
+    at = lambda hour: dt.datetime(2026, 6, 1, hour)
+    rows = {
+        "flights": [{"flight_id": i, "departure_time": at(h)} for i, h in ((1, 10), (2, 20))],
+        "passengers": [{"passenger_id": 1}], "payments": [], "bookings": [],
+        "seats": [{"seat_id": i, "flight_id": i, "seat_number": "1A", "class_id": 3, "seat_status": "available"} for i in (1, 2)],
+    }
+    reserve = lambda flight, ref: {"kind": "reserve", "flight_id": flight, "seat_number": "1A", "passenger_id": 1, "booking_ref": ref, "total_price": Decimal(5)}
+    log = [[reserve(1, "R1")], [reserve(2, "R2")], [{"kind": "cancel", "booking_id": 1}, reserve(1, "R3"), reserve(2, "r1"), {"kind": "cancel", "booking_id": 2}],
+           [reserve(2, "r1"), reserve(2, "R4")]]
+    when, requests = iter([8, 9, 10, 11, 12, 13, 14, 15]), []
+    frame = lambda name, some: spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].names) for r in some], SCHEMAS[name])
+    for name, some in rows.items():
+        frame(name, some).write.parquet(str(tmp_path / f"{name}.parquet"))
+    os.makedirs(tmp_path / "change_requests.parquet")
+    for k, part in enumerate(log):
+        for r in part:
+            r.update(request_id=len(requests) + 1, received_at=at(next(when)), requested_at=at(7))
+            requests.append(r)
+        frame("change_requests", part).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+        file = next((tmp_path / f"part{k}").glob("*.parquet"))
+        os.utime(file, (1_700_000_000 + k, 1_700_000_000 + k))
+        os.rename(file, tmp_path / "change_requests.parquet" / f"part-{k}.parquet")
+    work = str(tmp_path / "work")
+    got = {r.request_id: (r.outcome, r.booking_id) for r in streams.stream_reservations(spark, str(tmp_path), work, 1).collect()}
+    full = dict.fromkeys(SCHEMAS["change_requests"].names)
+    assert got == replay_model(rows, [full | r for r in requests], ("reserve", "confirm", "cancel"), time_col="received_at", departed_check=True)[0]
+    assert [got[i][0] for i in range(1, 9)] == ["reserved", "reserved", "departed", "departed", "seat_unavailable", "cancelled", "duplicate_ref", "reserved"]
+    held = lambda name, batch: sorted(r.seat_id for r in spark.read.parquet(f"{work}/_state/{name}/batch_id={batch}").collect())
+    assert [held("seats", k) for k in range(4)] == [[1], [1, 2], [2], [2]]
+    assert held("bookings", 2) == [2] and held("bookings_settled", 2) == [1]
+
+
 def test_stream_session_checks_equal_batch(spark, sf):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = {tuple(r) for r in streams.stream_session_checks(spark, sf, work).collect()}
