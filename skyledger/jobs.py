@@ -11,6 +11,7 @@ can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from skyledger.functions import at_time
 from skyledger.operators import (access, audit, bookings, change_log, changes, duplicates, history, integrity, keys,
                                  layout, load, no_shows, reports, requests, views)
 from skyledger.plans import validate
-from skyledger.session import cut, new_work_dir
+from skyledger.session import append_files, cut, new_work_dir, scratch
 from skyledger.sources.tables import load_tables
 from skyledger.streaming import streams
 
@@ -38,6 +39,15 @@ BOOKINGS_AT = dt.datetime(2026, 1, 1)
 NO_SHOW_CUTOFF = dt.datetime(2026, 5, 1)
 
 
+def _tidy(job):
+    """A job that writes its results and leaves no intermediate tables behind."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch(spark):
+            return job(spark, *args, **kwargs)
+    return run
+
+
 # ---------------------------------------------------------------- reports
 
 def search_flights(spark: SparkSession, data_dir: str, origin_city: str = SEARCH_ORIGIN,
@@ -173,6 +183,7 @@ def reconcile_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_seats(load_tables(spark, data_dir, "seats", "bookings"))
 
 
+@_tidy
 def validate_load(spark: SparkSession, data_dir: str,
                   out_dir: str | None = None) -> DataFrame:
     """Validate a raw load, write clean and quarantined rows, return counts per constraint."""
@@ -212,6 +223,7 @@ def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "user_sessions", "users"))
 
 
+@_tidy
 def revoke_sessions(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """Revoke the sessions named by logout calls; writes the new sessions table."""
@@ -305,6 +317,7 @@ def _write_change(spark: SparkSession, change: bookings.BookingChange, out_dir:
     return _written(spark, os.path.join(out_dir, "outcomes"))
 
 
+@_tidy
 def reserve_seats(spark: SparkSession, data_dir: str,
                   out_dir: str | None = None) -> DataFrame:
     """Apply reserve requests in order; writes new seats, bookings, audit rows and outcomes."""
@@ -314,6 +327,7 @@ def reserve_seats(spark: SparkSession, data_dir: str,
                          ("seats", "bookings"))
 
 
+@_tidy
 def book_seats(spark: SparkSession, data_dir: str,
                out_dir: str | None = None) -> DataFrame:
     """Book seats with generated references, prices and pending payments."""
@@ -323,6 +337,7 @@ def book_seats(spark: SparkSession, data_dir: str,
                          ("seats", "bookings", "payments"))
 
 
+@_tidy
 def confirm_bookings(spark: SparkSession, data_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """Confirm paid reserved bookings in order; the seats become booked."""
@@ -332,6 +347,7 @@ def confirm_bookings(spark: SparkSession, data_dir: str,
                          ("seats", "bookings"))
 
 
+@_tidy
 def cancel_bookings(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """Cancel cancellable bookings in order and free their seats."""
@@ -341,6 +357,7 @@ def cancel_bookings(spark: SparkSession, data_dir: str,
                          ("seats", "bookings"))
 
 
+@_tidy
 def replay_requests(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """Replay mixed reserve, confirm and cancel requests in one order."""
@@ -380,6 +397,7 @@ def audit_booking_status(spark: SparkSession, data_dir: str,
     return audit.audit_booking_status(before, after)
 
 
+@_tidy
 def apply_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply requests of all kinds in one order; writes the new tables, audit rows, fares and outcomes."""
     out_dir = out_dir or new_work_dir(spark, "apply_change_log")
@@ -403,6 +421,7 @@ def _keyed_change(spark, change: changes.KeyedChange, out_dir: str, table: str)
     return _written(spark, os.path.join(out_dir, "outcomes"))
 
 
+@_tidy
 def apply_fare_changes(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Apply fare changes in order with fare history and price_updated audit rows."""
@@ -411,6 +430,7 @@ def apply_fare_changes(spark: SparkSession, data_dir: str,
                          out_dir or new_work_dir(spark, "apply_fare_changes"), "flights")
 
 
+@_tidy
 def apply_flight_status_changes(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Apply flight status changes in order with audit rows."""
@@ -419,6 +439,7 @@ def apply_flight_status_changes(spark: SparkSession, data_dir: str,
                          out_dir or new_work_dir(spark, "apply_flight_status_changes"), "flights")
 
 
+@_tidy
 def apply_refunds(spark: SparkSession, data_dir: str,
                   out_dir: str | None = None) -> DataFrame:
     """Apply refunds in order, refusing any above the paid amount."""
@@ -492,6 +513,7 @@ def read_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.table_summary(load_tables(spark, data_dir, *names))
 
 
+@_tidy
 def insert_ignore_passengers(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Load passengers in order, skipping rows that collide on a unique key."""
@@ -507,9 +529,14 @@ def insert_ignore_passengers(spark: SparkSession, data_dir: str,
     return _written(spark, os.path.join(out_dir, "outcomes"))
 
 
+@_tidy
 def append_rows_strict(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """Append the batch of new bookings only when every row passes every check."""
+    """Append the batch of new bookings only when every row passes every check.
+
+    The rows join the table at ``out_dir/bookings`` as one new folder; the files that it
+    already has stay as they are, and a refused batch writes nothing.
+    """
     out_dir = out_dir or new_work_dir(spark, "append_rows_strict")
     t = _change_tables(spark, data_dir)
     change = bookings.reserve_seats(t, t["change_requests"])
@@ -518,7 +545,7 @@ def append_rows_strict(spark: SparkSession, data_dir: str,
     n_batch, n_bad = batch.count(), bad.count()
     committed = n_bad == 0
     if committed:
-        _write(t["bookings"].unionByName(batch), os.path.join(out_dir, "bookings"))
+        append_files(batch, os.path.join(out_dir, "bookings"))
     return spark.createDataFrame([(n_batch, n_bad, committed)],
                                  "batch_rows long, violations long, committed boolean")
 
@@ -581,6 +608,7 @@ def write_clustered_tables(spark: SparkSession, data_dir: str,
         layout.write_bucketed(t, LAYOUT_DATABASE, os.path.join(out_dir, "bucketed"), buckets))
 
 
+@_tidy
 def delete_flights(spark: SparkSession, data_dir: str, before=DELETE_BEFORE,
                    out_dir: str | None = None) -> DataFrame:
     """Delete old cancelled flights with their seats unless bookings block them."""
@@ -593,6 +621,7 @@ def delete_flights(spark: SparkSession, data_dir: str, before=DELETE_BEFORE,
     return _written(spark, os.path.join(out_dir, "outcomes"))
 
 
+@_tidy
 def delete_passengers(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Delete inactive passengers unless bookings block them; unlink users."""
@@ -605,6 +634,7 @@ def delete_passengers(spark: SparkSession, data_dir: str,
     return _written(spark, os.path.join(out_dir, "outcomes"))
 
 
+@_tidy
 def merge_duplicate_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one record of each passenger; writes the new passengers, bookings and users."""
     out_dir = out_dir or new_work_dir(spark, "merge_duplicate_passengers")
@@ -615,6 +645,7 @@ def merge_duplicate_passengers(spark: SparkSession, data_dir: str, out_dir: str
     return _written(spark, os.path.join(out_dir, "removed"))
 
 
+@_tidy
 def rekey_airports(spark: SparkSession, data_dir: str, offset: int = 10000,
                    out_dir: str | None = None, mapping: DataFrame | None = None) -> DataFrame:
     """Give airports new ids and carry them to the flights.

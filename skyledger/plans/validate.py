@@ -38,12 +38,13 @@ def quarantine(t: dict) -> DataFrame:
                 continue
             key_type = t[table].schema[ref.column].dataType
             bad_parent = quarantined[ref.parent].select(F.col("row_key").cast(key_type).alias("_pk"))
-            inherited.append(
+            # Stored, as both the keys and the reasons are made from it.
+            inherited.append(cut(
                 t[table].join(bad_parent, F.col(ref.column) == F.col("_pk"),
                               "left_semi")
                 .select(F.lit(table).alias("table_name"),
                         F.lit("parent_quarantined").alias("constraint_name"),
-                        F.col(model.first_column(table)).cast("string").alias("row_key")))
+                        F.col(model.first_column(table)).cast("string").alias("row_key"))))
         keys = own
         for inh in inherited:
             reasons.append(inh)

@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+
+class _Open(threading.local):
+    """The tables that cut() has stored in this thread since each open scratch() began, innermost last."""
+
+    def __init__(self):
+        self.blocks: list[list[str]] = []
+
+
+_open = _Open()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -39,10 +53,70 @@ def cut(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "skyledger", "stages", uuid.uuid4().hex)
+    if _open.blocks:
+        _open.blocks[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _place(spark: SparkSession, path: str):
+    """A path and the file system that it lies in, as Spark sees them."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    place, files = _place(spark, path)
+    files.delete(place, True)
+
+
+def append_files(df: DataFrame, location: str) -> None:
+    """Add the rows to the Parquet table at ``location`` as one new folder, all at once.
+
+    They are first written to a hidden folder of the table, which readers skip, and one
+    rename makes them visible.  Existing files are not touched, and a failed write
+    leaves nothing behind.  The rename is atomic on HDFS and on local disks.
+    """
+    spark, name = df.sparkSession, uuid.uuid4().hex
+    hidden = os.path.join(location, f"_writing-{name}")
+    try:
+        df.write.parquet(hidden)
+        place, files = _place(spark, hidden)
+        if not files.rename(place, _place(spark, os.path.join(location, f"batch={name}"))[0]):
+            raise OSError(f"could not add the new rows to {location}")
+    except BaseException:
+        _remove(spark, hidden)
+        raise
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end what :func:`cut` has stored inside the block, also after a failure.
+
+    No DataFrame that still reads such a table may leave the block.  A job writes its
+    results first; other code stores a result with the function that the block gets,
+    and that table stays (until an outer block ends)::
+
+        with scratch(spark) as keep:
+            return keep(result)
+    """
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        stored = cut(df)
+        kept.append(_open.blocks[-1].pop())
+        return stored
+
+    _open.blocks.append([])
+    try:
+        yield keep
+    finally:
+        for path in _open.blocks.pop():
+            _remove(spark, path)
+        if _open.blocks:
+            _open.blocks[-1].extend(kept)
+
+
 def recommended_settings(executor_cores_total: int) -> dict[str, str]:
     """Session settings suited to these jobs on a cluster with the given total cores.
 

@@ -33,6 +33,7 @@ from skyledger.model import ECONOMY_CLASS_ID, SCHEMAS
 from skyledger.operators import access, changes, reports
 from skyledger.operators.requests import late_of, problem_of
 from skyledger.plans.replay import ReplayConfig, apply_to_tables, replay
+from skyledger.session import scratch
 from skyledger.sources.tables import table_path
 
 # The Python functions of this module that run in tasks are shipped with the
@@ -297,6 +298,10 @@ def run_request_stream(spark: SparkSession, location: str, work_dir: str, with_c
     reqs = first_arrivals(read_stream(spark, location, "change_requests", max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        with scratch(spark):
+            apply(batch, batch_id)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         t = state.tables(batch_id)
         if with_changes:
