@@ -1,11 +1,13 @@
-"""Connected components of a distributed graph, and joins against a set of keys."""
+"""Joins against a set of keys, next to the connected components that the text operators share with the rest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import cut
+from skyledger.plans.components import components
+
+__all__ = ["components", "drop_keys", "keep_keys"]
 
 #: A key set of at most this many 8-byte keys is broadcast; a larger one is joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
@@ -29,35 +31,3 @@ def _by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str, limit: int) -
     keys = keys.select(key).distinct()
     small = keys.count() <= limit
     return rows.join(F.broadcast(keys) if small else keys, key, how)
-
-
-def _stars(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over edges (u, v) with v < u."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    large = (both.join(least, "u").where("v > u")
-             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-    root = large.groupBy("u").agg(F.min("v").alias("m"))
-    small = large.join(root, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return small.unionByName(root.withColumnRenamed("m", "v")).distinct()
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of the undirected ``edges`` (a, b); root is the least node reachable.
-
-    Distributed union-find by alternating large-star and small-star steps: each
-    step hangs a node's neighbours on its least neighbour, until every component
-    is a star.  Edges never outnumber the input's, a hub's edges are spread over
-    tasks by skew-aware joins, and each step's result is stored, so a lost
-    executor repeats one step.  Self-loops and repeated edges do no harm; null
-    ends are left out.  No edges give an empty table.
-    """
-    now = cut(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
-    while True:
-        mark = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == state or not mark[0]:
-            break
-        state, now = mark, cut(_stars(now))
-    return (now.select(F.col("u").alias("node"), F.col("v").alias("root"))
-            .unionByName(now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()))
