@@ -579,6 +579,18 @@ def register_views(spark: SparkSession, data_dir: str, passenger_id: int = HISTO
                      args={"pid": passenger_id})
 
 
+def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the occupancy, revenue and audit reports as views; rows in each.
+
+    They answer SQL with bound parameters, such as
+    ``SELECT * FROM v_revenue_report WHERE flight_id = :flight``.
+    """
+    names = ("flights", "seats", "airlines", "bookings", "payments", "audit_logs", "users")
+    views.register_views(spark, load_tables(spark, data_dir, *names))
+    count = "SELECT '{0}' AS view_name, count(*) AS rows FROM {0}"
+    return spark.sql(" UNION ALL ".join(count.format(v) for v in ("v_occupancy_report", "v_revenue_report", "v_audit_summary")))
+
+
 def write_partitioned_bookings(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Write bookings partitioned by origin region; rows per partition."""
@@ -735,3 +747,23 @@ def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_no_shows(spark: SparkSession, data_dir: str, cutoff=NO_SHOW_CUTOFF) -> DataFrame:
     """How likely the passengers of coming flights are not to show up."""
     return no_shows.predict_no_shows(load_tables(spark, data_dir, "bookings", "flights"), cutoff)
+
+
+def no_show_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of finished bookings that ended as no-show, per flight and per route."""
+    return reports.no_show_rate(load_tables(spark, data_dir, "flights", "bookings"))
+
+
+def refund_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money paid per flight that could still have to be refunded."""
+    return reports.refund_exposure(load_tables(spark, data_dir, "flights", "bookings", "payments"))
+
+
+def route_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy per route and month of departure."""
+    return reports.route_load_factor(load_tables(spark, data_dir, "flights", "seats"))
+
+
+def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins, logouts and API calls per user and day."""
+    return access.session_activity(load_tables(spark, data_dir, "audit_logs", "access_requests"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import model
 from skyledger.functions import at_time, canon, left_join_spread, token_hash
+from skyledger.session import cut
 
 
 def role_permissions(spark: SparkSession, rules: dict | None = None) -> DataFrame:
@@ -81,7 +82,8 @@ def sessions_by_hash(sessions: DataFrame) -> DataFrame:
 
 
 def _with_session(requests: DataFrame, sessions: DataFrame) -> DataFrame:
-    by_hash = sessions_by_hash(sessions).select(
+    # Stored, so that the calls of one very busy token can be split over several tasks.
+    by_hash = cut(sessions_by_hash(sessions)).select(
         F.col("token_hash").alias("_h"), F.col("session_id"),
         F.col("user_id").alias("session_user"), "expires_at", "revoked")
     df = (left_join_spread(requests.withColumn("_rh", token_hash("token")), by_hash, "_rh", "_h", "request_id")
@@ -172,3 +174,18 @@ def audit_table_access(t: dict, matrix: dict | None = None) -> DataFrame:
             & ((F.col("g_object") == "*") | (F.col("g_object") == F.col("db_object"))))
     return (log.join(F.broadcast(grants), cond, "left_anti")
             .select("request_id", "db_account", "db_object", "db_privilege"))
+
+
+def session_activity(t: dict) -> DataFrame:
+    """Logins, logouts and API calls of each user on each day, null users left out.
+
+    Each log id counts once.  A logout request is an API call; only the audit log tells of logouts.
+    """
+    action = canon("action")
+    log = (t["audit_logs"].filter(action.isin("login", "logout") & F.col("user_id").isNotNull())
+           .select("log_id", "user_id", F.to_date("created_at").alias("activity_date"), action.alias("kind")).dropDuplicates(["log_id"]))
+    calls = (t["access_requests"].filter(F.col("user_id").isNotNull())
+             .select("user_id", F.to_date("requested_at").alias("activity_date"), F.lit("call").alias("kind")))
+    count = lambda kind, name: F.count_if(F.col("kind") == kind).alias(name)
+    return (log.drop("log_id").unionByName(calls).groupBy("user_id", "activity_date")
+            .agg(count("login", "logins"), count("logout", "logouts"), count("call", "api_calls")))

@@ -87,7 +87,8 @@ def write_bucketed(t: dict, database: str, location: str, buckets: int) -> DataF
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     rows = []
     for name in ("bookings", "payments"):
-        (t[name].write.mode("overwrite").bucketBy(buckets, "booking_id").sortBy("booking_id")
+        # Dealt out like the buckets, so that each bucket is one file of one task.
+        (t[name].repartition(buckets, "booking_id").write.mode("overwrite").bucketBy(buckets, "booking_id").sortBy("booking_id")
          .option("path", os.path.join(location, f"{name}_by_booking"))
          .saveAsTable(f"{database}.{name}_by_booking"))
         rows.append(spark.table(f"{database}.{name}_by_booking").agg(F.count("*").alias("rows"))

@@ -358,3 +358,42 @@ def no_show_report(t: dict) -> DataFrame:
                     F.col("completed").cast("long"), F.col("no_shows").cast("long"),
                     _pct(F.col("no_shows"), F.col("completed") + F.col("no_shows"))
                     .alias("no_show_pct")))
+
+
+def no_show_rate(t: dict) -> DataFrame:
+    """The share of finished bookings that ended as no-show, for each flight and for each route.
+
+    A route's rate comes from its flights' sums, so a full flight weighs more than an empty one.
+    """
+    st = canon("booking_status")
+    per_flight = (t["bookings"].filter(st.isin("completed", "no_show")).groupBy("flight_id")
+                  .agg(F.count("*").alias("finished_bookings"), F.count_if(st == "no_show").alias("no_shows")))
+    route = ["origin_airport_id", "dest_airport_id"]
+    flights = t["flights"].select("flight_id", *route).join(per_flight, "flight_id").withColumn("scope", F.lit("flight"))
+    routes = (flights.groupBy(*route).agg(*[F.sum(c).alias(c) for c in ("finished_bookings", "no_shows")])
+              .withColumns({"scope": F.lit("route"), "flight_id": F.lit(None).cast("long")}))
+    exact = lambda c: F.col(c).cast("decimal(18,0)")
+    return flights.unionByName(routes).select(
+        "scope", *route, "flight_id", "finished_bookings", "no_shows",
+        F.round(exact("no_shows") / exact("finished_bookings"), 4).cast("decimal(5,4)").alias("no_show_rate"))
+
+
+def refund_exposure(t: dict) -> DataFrame:
+    """The money already paid for each flight that could still have to be refunded, whatever became of the bookings."""
+    open_amount = F.col("amount") - F.col("refund_amount")
+    per_booking = (t["payments"].filter(canon("payment_status").isin("completed", "partially_refunded") & (open_amount > 0))
+                   .groupBy("booking_id").agg(F.count("*").alias("n"), F.sum(open_amount).alias("amount")))
+    per_flight = (t["bookings"].select("booking_id", "flight_id").join(per_booking, "booking_id").groupBy("flight_id")
+                  .agg(F.sum("n").alias("payments"), F.sum("amount").cast("decimal(21,2)").alias("refundable_amount")))
+    return (t["flights"].select("flight_id", "flight_number", F.to_date("departure_time").alias("flight_date"))
+            .join(per_flight, "flight_id"))
+
+
+def route_load_factor(t: dict) -> DataFrame:
+    """How full the flights of each route were in each month of departure, all seats of the month together."""
+    counts = seat_counts_by_flight(t["seats"]).select("flight_id", "total_seats", (F.col("booked_seats") + F.col("reserved_seats")).alias("occupied_seats"))
+    route = ["origin_airport_id", "dest_airport_id", "departure_month"]
+    return (t["flights"].withColumn("departure_month", F.trunc("departure_time", "month")).select("flight_id", *route)
+            .join(counts, "flight_id").groupBy(*route)
+            .agg(F.count("*").alias("flights"), *[F.sum(c).cast("long").alias(c) for c in ("total_seats", "occupied_seats")])
+            .withColumn("occupancy_pct", _pct(F.col("occupied_seats"), F.col("total_seats"))))

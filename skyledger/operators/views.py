@@ -10,8 +10,8 @@ from skyledger.operators import audit, reports
 VIEWS = [
     ("v_flight_availability", {"flights", "airlines", "airports", "seats"}, reports.flight_availability),
     ("v_passenger_bookings", {"bookings", "flights", "airports"}, reports.passenger_bookings),
-    ("v_occupancy", {"flights", "seats"}, reports.occupancy_report),
-    ("v_revenue", {"flights", "airlines", "bookings", "payments"}, reports.revenue_report),
+    ("v_occupancy_report", {"flights", "seats"}, reports.occupancy_report),
+    ("v_revenue_report", {"flights", "airlines", "bookings", "payments"}, reports.revenue_report),
     ("v_audit_summary", {"audit_logs", "users"}, audit.audit_summary),
 ]
 
@@ -21,8 +21,8 @@ def register_views(spark: SparkSession, t: dict) -> list[str]:
 
     v_flight_availability: every flight with its available seats;
     v_passenger_bookings: bookings with flight number, cities and departure;
-    v_occupancy: the share of seats taken on each flight;
-    v_revenue: bookings, gross, refunds and net of each flight;
+    v_occupancy_report: the share of seats taken on each flight;
+    v_revenue_report: bookings, gross, refunds and net of each flight;
     v_audit_summary: audit rows with the acting user's name.
     Callers filter with bound parameters, e.g.
     ``spark.sql("SELECT * FROM v_passenger_bookings WHERE passenger_id = :p", args={"p": 1})``.

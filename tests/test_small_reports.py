@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from skyledger import model
-from skyledger.operators import reports
+from skyledger.operators import access, reports
 from skyledger.operators.views import register_views
 
 DAY = dt.datetime(2026, 6, 20)
@@ -101,8 +101,31 @@ def test_views_answer_bound_parameters(spark, t):
     ask = lambda sql, **args: [tuple(r) for r in spark.sql(sql, args=args).collect()]
     assert ask("SELECT available_seats FROM v_flight_availability WHERE flight_id = :f", f=2) == [(1,)]
     assert ask("SELECT count(*) FROM v_passenger_bookings WHERE passenger_id = :p", p=7) == [(3,)]
-    assert ask("SELECT occupancy_pct FROM v_occupancy WHERE flight_id = :f", f=1) == [(D("100.00"),)]
-    assert ask("SELECT net_revenue FROM v_revenue WHERE flight_id = :f", f=1) == [(D("100.00"),)]
+    assert ask("SELECT occupancy_pct FROM v_occupancy_report WHERE flight_id = :f", f=1) == [(D("100.00"),)]
+    assert ask("SELECT net_revenue FROM v_revenue_report WHERE flight_id = :f", f=1) == [(D("100.00"),)]
     assert ask("SELECT username FROM v_audit_summary WHERE log_id = :i", i=1) == [("made-up",)]
     for name in names:
         spark.catalog.dropTempView(name)
+
+
+def test_no_show_rate_of_flights_and_routes(spark, t):
+    ended = [booking(i, f, s, i, 1) for i, (f, s) in enumerate([(1, "completed"), (1, "No_show "), (1, "completed"), (2, "completed"), (2, "confirmed"), (99, "no_show")])]
+    got = {tuple(r) for r in reports.no_show_rate(dict(t, bookings=table(spark, "bookings", *ended))).collect()}
+    assert got == {("flight", 1, 2, 1, 3, 1, D("0.3333")), ("flight", 1, 2, 2, 1, 0, D("0.0000")), ("route", 1, 2, None, 4, 1, D("0.2500"))}
+
+
+def test_refund_exposure(t):
+    assert [tuple(r) for r in reports.refund_exposure(t).collect()] == [(1, "X1", DAY.date(), 2, D("100.00"))]
+
+
+def test_route_load_factor(t):
+    assert [tuple(r) for r in reports.route_load_factor(t).collect()] == [(1, 2, dt.date(2026, 6, 1), 3, 6, 4, D("66.67"))]
+
+
+def test_session_activity(spark):
+    at = lambda day: dt.datetime(2026, 6, day, 23)
+    log = [dict(log_id=i, user_id=u, action=a, created_at=at(d)) for i, u, a, d in
+           [(1, 5, "login", 1), (1, 5, "login", 1), (2, 5, "Logout ", 1), (3, None, "login", 1), (4, 6, "login", 2), (5, 6, "price_updated", 3)]]
+    calls = [dict(request_id=i, user_id=u, action="session.logout", requested_at=at(d)) for i, u, d in [(1, 5, 1), (2, 5, 2), (3, None, 2)]]
+    got = access.session_activity({"audit_logs": table(spark, "audit_logs", *log), "access_requests": table(spark, "access_requests", *calls)})
+    assert {tuple(r) for r in got.collect()} == {(5, at(1).date(), 1, 1, 1), (5, at(2).date(), 0, 0, 1), (6, at(2).date(), 1, 0, 0)}
