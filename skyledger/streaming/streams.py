@@ -33,7 +33,7 @@ from skyledger.model import ECONOMY_CLASS_ID, SCHEMAS
 from skyledger.operators import access, changes, reports
 from skyledger.operators.requests import late_of, problem_of
 from skyledger.plans.replay import ReplayConfig, apply_to_tables, replay
-from skyledger.session import scratch
+from skyledger.session import cut, scratch
 from skyledger.sources.tables import table_path
 
 # The Python functions of this module that run in tasks are shipped with the
@@ -131,7 +131,7 @@ class Overlay:
             before = self.rows_before(batch_id)
             changed = changed.unionByName(before.join(changed.select(self.key), self.key, "left_anti"))
             if settled is not None:
-                changed = changed.persist()
+                changed = cut(changed)
                 done = settled(changed)
                 done.write.mode("overwrite").parquet(_batch_path(self.archive, batch_id))
                 changed = changed.join(done.select(self.key), self.key, "left_anti")
