@@ -39,7 +39,10 @@ class WordEncoder:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in reversed(merges)}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        self.packed = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
+        texts = {t.removesuffix(self.end) for t in self.ids}
+        self.starts = {t[:n] for t in texts for n in range(1, len(t) + 1)}
+        self.tails: tuple[dict[str, list[str]], dict[str, list[str]]] = {}, {}
         self.letters = _byte_letters()
         self.edges: dict[tuple[str, str], list] = {}
         self.fits: dict[tuple[str, str], bool] = {}
@@ -77,44 +80,56 @@ class WordEncoder:
                                                self._token(pair[0]) and self._token(pair[1]) and self._apart(*pair, self.rank[pair]))
         return self.whole[t]
 
-    def _last(self, text: str, n: int, states: list[str], end: str) -> str:
-        """The last token of the first n characters, given those of all shorter prefixes."""
-        for k in range(min(n, self.longest), 0, -1):
-            t = text[n - k:n] + end
-            if t in self.ids and self._token(t):
-                if k == n:
-                    return t
-                pair = states[n - k], t
-                fit = self.fits.get(pair)
-                if fit is None:
-                    fit = self.fits[pair] = self._apart(*pair, float("inf"))
-                if fit:
-                    return t
-        raise ValueError(f"no token ends {text[:n]!r}")
+    def _tails(self, seen: str, last: bool) -> list[str]:
+        """The tokens that ``seen`` ends with, longest first; ``last`` asks for those that end a word."""
+        found = self.tails[last].get(seen)
+        if found is None:
+            ends = [seen[k:] + self.end * last for k in range(len(seen))]
+            found = self.tails[last][seen] = [t for t in ends if t in self.ids and self._token(t)]
+        return found
 
     def encode_words(self, words) -> dict[str, bytes]:
         """Each word's token ids, as little-endian 32-bit integers.
 
         In sorted order a word's branch leaves the one before it where their common
         prefix ends, so walking the words in order is a depth-first walk of the trie.
+        For each prefix the walk keeps its last token, and the longest text that
+        it ends with and some token starts with: all tokens it can end with are in there.
         """
-        spelt = sorted(("".join(map(self.letters.__getitem__, w.encode("utf-8", "replace"))), w) for w in words)
-        states, before, out = [""], "", {}
-        for text, word in spelt:
-            k, most = 0, min(len(before), len(text), len(states) - 1)
+        starts, tails, fits, packed = self.starts, self.tails, self.fits, self.packed
+        lasts, seen, before, out, end = [""], [""], "", {}, len(self.end)
+        for word in sorted(words):
+            text = word if word.isalpha() and word.isascii() else "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
+            size = len(text)
+            k, most = 0, min(len(before), size, len(lasts)) - 1
             while k < most and before[k] == text[k]:
                 k += 1
-            del states[k + 1:]
-            for n in range(k + 1, len(text)):
-                states.append(self._last(text, n, states, ""))
-            n, t, tokens = len(text), self._last(text, len(text), states, self.end), []
-            while True:
-                tokens.append(self.ids[t])
-                n -= len(t) if tokens[1:] else len(t) - len(self.end)
-                if not n:
-                    break
-                t = states[n]
-            out[word] = b"".join(i.to_bytes(4, "little") for i in reversed(tokens))
+            del lasts[k + 1:], seen[k + 1:]
+            for n in range(k + 1, size + 1):
+                ending = n == size
+                s = seen[n - 1] + text[n - 1]
+                while s not in starts:
+                    s = s[1:]
+                for t in tails[ending].get(s) or self._tails(s, ending):
+                    left = lasts[n - len(t) + end * ending]
+                    if not left:
+                        break
+                    fit = fits.get((left, t))
+                    if fit is None:
+                        fit = fits[left, t] = self._apart(left, t, float("inf"))
+                    if fit:
+                        break
+                else:
+                    raise ValueError(f"no token ends {text[:n]!r}")
+                lasts.append(t)
+                seen.append(s)
+            ids, n = packed[t], size - len(t) + end
+            while n:
+                t = lasts[n]
+                ids = packed[t] + ids
+                n -= len(t)
+            out[word] = ids
+            del lasts[size:], seen[size:]
             before = text
         return out
 
@@ -126,7 +141,7 @@ def _encode(spec: dict):
         special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         marks = regex.compile("|".join(f"({regex.escape(s)})" for s in special) or r"(?!)")
         names = {i: t for t, i in [*encoder.ids.items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]}
-        known: dict[str, bytes] = dict(special)
+        known, spelt = dict(special), {w: decode(ids, names) for w, ids in special.items()}
 
         def split(text: str) -> list[str]:
             """The words of a text; special tokens are found before anything else."""
@@ -143,16 +158,19 @@ def _encode(spec: dict):
                     size += len(texts[end] or "")
                     end += 1
                 parts = [split(t) if t else [] for t in texts[start:end]]
-                new = set().union(*parts).difference(known)
+                present = set().union(*parts)
+                new = present.difference(known)
                 if len(known) + len(new) > REMEMBERED:
-                    known = dict(special)
-                    new = set().union(*parts).difference(known)
-                known |= encoder.encode_words(new)
+                    present.update(special)
+                    known = {w: ids for w, ids in known.items() if w in present}
+                    spelt = {w: spelt[w] for w in known}
+                encoded = encoder.encode_words(new)
+                known |= encoded
+                spelt |= {w: decode(ids, names) for w, ids in encoded.items()}
                 rows = []
                 for p in parts:
                     ids = b"".join(map(known.__getitem__, p))
-                    text = decode(ids, names)
-                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), ids, text))
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), ids, " ".join(map(spelt.__getitem__, p))))
                 n, sha, ids, decoded = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0).slice(start, end - start), pa.array(n, pa.int64()), pa.array(sha, pa.string()),
