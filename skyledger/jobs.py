@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyledger import model
 from skyledger.functions import at_time
 from skyledger.operators import (access, audit, bookings, change_log, changes, duplicates, history, integrity, keys,
-                                 layout, load, no_shows, reports, requests, views)
+                                 layout, load, masking, no_shows, payments, reports, requests, views)
 from skyledger.plans import validate
 from skyledger.session import append_files, cut, new_work_dir, scratch
 from skyledger.sources.tables import load_tables
@@ -767,3 +767,28 @@ def route_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins, logouts and API calls per user and day."""
     return access.session_activity(load_tables(spark, data_dir, "audit_logs", "access_requests"))
+
+
+# ---------------------------------------------------------------- payments, permissions and personal data
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that are unpaid, underpaid, charged twice, paid in another currency or after cancellation."""
+    return payments.reconcile_payments(load_tables(spark, data_dir, "bookings", "payments"))
+
+
+def review_permissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which permissions each role holds, uses or is refused; also stores the grants that the table of them lacks."""
+    out_dir = out_dir or new_work_dir(spark, "review_permissions")
+    access.store_role_permissions(access.role_permissions(spark), os.path.join(out_dir, "role_permissions"))
+    return access.review_permissions(load_tables(spark, data_dir, "users", "user_sessions", "access_requests"))
+
+
+def export_masked_tables(spark: SparkSession, data_dir: str, secret: str = "change-me", out_dir: str | None = None) -> DataFrame:
+    """Write copies of the tables about people without names, contacts or credentials; returns the passengers.
+
+    The folders of the copies must not exist yet.
+    """
+    out_dir = out_dir or new_work_dir(spark, "export_masked_tables")
+    for name, table in load_tables(spark, data_dir, "passengers", "users", "user_sessions", "bookings", "audit_logs").items():
+        masking.mask(table, secret).write.parquet(os.path.join(out_dir, name))
+    return _written(spark, os.path.join(out_dir, "passengers")).drop(*masking.EMPTIED)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import model
 from skyledger.functions import at_time, canon, left_join_spread, token_hash
-from skyledger.session import cut
+from skyledger.session import append_files, cut, exists
 
 
 def role_permissions(spark: SparkSession, rules: dict | None = None) -> DataFrame:
@@ -189,3 +189,39 @@ def session_activity(t: dict) -> DataFrame:
     count = lambda kind, name: F.count_if(F.col("kind") == kind).alias(name)
     return (log.drop("log_id").unionByName(calls).groupBy("user_id", "activity_date")
             .agg(count("login", "logins"), count("logout", "logouts"), count("call", "api_calls")))
+
+
+def store_role_permissions(grants: DataFrame, location: str) -> None:
+    """Add to the Parquet table at ``location`` those grants that it lacks, so a second run adds none."""
+    if exists(grants.sparkSession, location):
+        stored = grants.sparkSession.read.schema(grants.schema).parquet(location)
+        grants = grants.join(stored, ["role_id", "permission_id"], "left_anti").select(*grants.columns)
+    if not grants.isEmpty():
+        append_files(grants.coalesce(1), location)
+
+
+def review_permissions(t: dict) -> DataFrame:
+    """How each role uses each permission: one row for every pair, granted or not.
+
+    ``holders`` are the role's active users.  A call counts for the owner of its session,
+    if the session is valid and the owner active.  ``finding`` is unused for a grant
+    without calls and refused for calls without a grant.
+    """
+    spark = t["users"].sparkSession
+    pairs = role_permissions(spark, {role: "all" for role, _ in model.ROLES})
+    grants = role_permissions(spark).select("role_id", "permission_id", F.lit(True).alias("granted"))
+    active = t["users"].filter("is_active").select("user_id", "role_id")
+    requests = (t["access_requests"].select("request_id", "requested_at", "token", canon("action").alias("action"))
+                .filter(F.col("action").isin(model.PERMISSIONS)))
+    # One row per user and action is left before users are joined.
+    by_user = (_with_session(requests, t["user_sessions"]).filter("valid").groupBy(F.col("session_user").alias("user_id"), "action")
+               .agg(F.count("*").alias("n"), F.max("requested_at").alias("last")))
+    calls = (by_user.join(active, "user_id").groupBy("role_id", F.col("action").alias("permission_name"))
+             .agg(F.sum("n").alias("calls"), F.count("*").alias("callers"), F.max("last").alias("last_called_at")))
+    holders = active.groupBy("role_id").agg(F.count("*").alias("holders"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    granted, called = F.coalesce("granted", F.lit(False)), F.col("calls").isNotNull()
+    return (pairs.join(grants, ["role_id", "permission_id"], "left").join(holders, "role_id", "left")
+            .join(calls, ["role_id", "permission_name"], "left")
+            .select("role_id", "permission_id", "permission_name", granted.alias("granted"), count("holders"), count("calls"), count("callers"),
+                    "last_called_at", F.when(granted & ~called, "unused").when(~granted & called, "refused").alias("finding")))

@@ -65,6 +65,12 @@ def _place(spark: SparkSession, path: str):
     return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    place, files = _place(spark, path)
+    return files.exists(place)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     place, files = _place(spark, path)
     files.delete(place, True)
