@@ -156,8 +156,12 @@ def check_unique(t: dict) -> DataFrame:
 
 
 def missing_parents(t: dict, ref: model.Reference) -> DataFrame:
-    """Child rows whose non-null reference has no parent row (anti join)."""
-    parent = t[ref.parent].select(F.col(ref.parent_column).alias(ref.column))
+    """Child rows whose non-null reference has no parent row (anti join).
+
+    The parents are dealt out by key.  Keys compress so well that Spark takes a column with
+    millions of them for small, and would gather it in the driver to copy it to every executor.
+    """
+    parent = t[ref.parent].select(F.col(ref.parent_column).alias(ref.column)).hint("shuffle_hash")
     return t[ref.child].filter(F.col(ref.column).isNotNull()).join(parent, ref.column, "left_anti")
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import json
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -59,3 +60,9 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False):
         extra = list((ca - cb).elements())[:5]
         assert ca == cb, f"missing={missing} extra={extra} n={len(rows_a)} vs {len(rows_b)}"
     return len(rows_a)
+
+
+def copied_parents(df) -> list[str]:
+    """The anti joins of the plan that copy a whole table of parents to every executor."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"BroadcastHashJoin \[(\w+_id)#\d+L?\], \[[^]]*\], LeftAnti", plan)

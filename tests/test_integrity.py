@@ -3,7 +3,7 @@ import pytest
 from skyledger import jobs
 from skyledger.operators import integrity, integrity_sql
 from skyledger.sources.tables import load_tables
-from tests.compare import assert_same
+from tests.compare import assert_same, copied_parents
 
 CASES = [
     ("check_enums", integrity_sql.CHECK_ENUMS_SQL),
@@ -63,3 +63,7 @@ def test_validate_load_splits_every_table(spark, sf, tmp_path):
     rows = {(r.table_name, r.constraint_name): r.violations for r in df.collect()}
     assert rows[("bookings", "parent_quarantined")] > 0
     assert all(v > 0 for v in rows.values())
+
+
+def test_parents_are_not_copied_to_every_executor(spark, sf):
+    assert copied_parents(jobs.check_foreign_keys(spark, sf)) == []
