@@ -37,7 +37,8 @@ def quarantine(t: dict) -> DataFrame:
             if ref.child != table or ref.parent not in quarantined:
                 continue
             key_type = t[table].schema[ref.column].dataType
-            bad_parent = quarantined[ref.parent].select(F.col("row_key").cast(key_type).alias("_pk"))
+            bad_parent = (quarantined[ref.parent].select(F.col("row_key").cast(key_type).alias("_pk"))
+                          .hint("shuffle_hash"))
             # Stored, as both the keys and the reasons are made from it.
             inherited.append(cut(
                 t[table].join(bad_parent, F.col(ref.column) == F.col("_pk"),

@@ -1,6 +1,6 @@
 import pytest
 
-from skyledger import jobs
+from skyledger import jobs, model
 from skyledger.operators import integrity, integrity_sql
 from skyledger.sources.tables import load_tables
 from tests.compare import assert_same, copied_parents
@@ -67,3 +67,7 @@ def test_validate_load_splits_every_table(spark, sf, tmp_path):
 
 def test_parents_are_not_copied_to_every_executor(spark, sf):
     assert copied_parents(jobs.check_foreign_keys(spark, sf)) == []
+
+
+def test_all_checks_together_do_not_copy_the_parents(spark, sf):
+    assert copied_parents(integrity.all_violations(load_tables(spark, sf, *model.DATA_TABLES))) == []
