@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import jobs
 from skyledger.operators import load, load_sql
 from skyledger.sources.tables import load_tables
-from tests.compare import assert_same
+from tests.compare import assert_same, copied_parents
 
 CASES = [
     ("validate_change_requests", load_sql.VALIDATE_CHANGE_REQUESTS_SQL),
@@ -213,3 +213,9 @@ def test_insert_ignore_random_collisions_match_model(spark, seed):
         want.setdefault((r["passenger_id"], r["email"], r["passport_number"], r["created_at"]),
                         []).append(("skipped", hit[0]) if hit else ("inserted", None))
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_strict_append_does_not_copy_the_parents(spark, sf):
+    t = load_tables(spark, sf, "bookings", "flights", "seats", "passengers")
+    batch = t["bookings"].where("booking_id <= 5")
+    assert copied_parents(load.strict_append_check(t["bookings"], batch, t)) == []
