@@ -5,9 +5,13 @@ import decimal
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.model import SCHEMAS
+from skyledger.operators import change_log
 from skyledger.operators.change_log import apply_change_log
+from skyledger.sources.tables import load_tables
+from tests.compare import copied_parents
 from tests.sequential import replay_model
 from tests.test_changes import fare_model, refund_model, status_model
 from tests.test_replay_random import _requests, _tables
@@ -88,3 +92,11 @@ def test_refund_ends_a_payment_for_later_confirmations_only(spark):
     got = apply_change_log(t, spark.createDataFrame(log, SCHEMAS["change_requests"]))
     assert {r.request_id: r.outcome for r in got.outcomes.collect()} == {1: "confirmed", 2: "applied", 3: "applied", 4: "unpaid"}
     assert got.violations.where("constraint_name = 'append'").count() == 0
+
+
+def test_check_of_changed_rows_does_not_copy_the_parents(spark, sf):
+    t = load_tables(spark, sf, "bookings", "flights", "seats", "passengers", "payments")
+    created = t["bookings"].where("booking_id <= 5")
+    audit = created.select(F.lit("booking").alias("entity_type"), F.col("booking_id").alias("entity_id"))
+    found = change_log._violations(t, t, audit, created)
+    assert set(copied_parents(found)) <= {"booking_id"}
