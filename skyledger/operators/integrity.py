@@ -125,12 +125,13 @@ def duplicate_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
     Keys with a null column never collide.  Counting is a partial aggregate by
     key, and the duplicates are found with a semi join, so a key value held by
-    a large share of the rows does not gather in one task.
+    a large share of the rows does not gather in one task.  The join keeps only the
+    repeated keys in memory and doesn't sort the rows.
     """
     keyed = df.select("*", *_key_cols(df, key))
     kcols = [f"_k{i}" for i in range(len(key))]
     keyed = keyed.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols]))
-    dup = keyed.groupBy(*kcols).count().filter("count > 1").select(*kcols)
+    dup = keyed.groupBy(*kcols).count().filter("count > 1").select(*kcols).hint("shuffle_hash")
     return keyed.join(dup, kcols, "left_semi").drop(*kcols)
 
 

@@ -69,5 +69,11 @@ def test_parents_are_not_copied_to_every_executor(spark, sf):
     assert copied_parents(jobs.check_foreign_keys(spark, sf)) == []
 
 
+def test_repeated_keys_are_found_without_sorting_the_rows(spark, sf):
+    rows = load_tables(spark, sf, "payments")["payments"]
+    plan = integrity.duplicate_keys(rows, ("payment_id",))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+
+
 def test_all_checks_together_do_not_copy_the_parents(spark, sf):
     assert copied_parents(integrity.all_violations(load_tables(spark, sf, *model.DATA_TABLES))) == []
