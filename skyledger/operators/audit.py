@@ -98,8 +98,12 @@ def audit_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- log queries
 
 def distinct_log(audit_logs: DataFrame) -> DataFrame:
-    """Each log id once (repeated rows are exact copies)."""
-    return audit_logs.dropDuplicates(["log_id"])
+    """Each log id once (repeated rows are exact copies).
+
+    The rows are dealt out by id first; otherwise each task would sort a whole
+    piece of the log to look for copies in it, and then sort again after the shuffle.
+    """
+    return audit_logs.repartition("log_id").dropDuplicates(["log_id"])
 
 
 def audit_summary(t: dict) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 
 from skyledger import jobs
 from skyledger.operators import audit, audit_sql
+from skyledger.sources.tables import load_tables
 from tests.compare import assert_same, rows_of_sql
 
 
@@ -67,3 +68,13 @@ def test_latest_rows_with_many_copies_of_the_newest_row(spark):
     assert got == [1000, 999, 998]
     empty = spark.createDataFrame([], SCHEMAS["audit_logs"])
     assert audit.latest_audit_rows({"audit_logs": empty}, 3).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_in_the_log_are_dropped_after_one_sort(spark, sf):
+    log = load_tables(spark, sf, "audit_logs")["audit_logs"]
+    plan = _plan(audit.distinct_log(log))
+    assert plan.count("Sort [") == plan.count("Exchange hashpartitioning(log_id") == 1
