@@ -107,8 +107,11 @@ def distinct_log(audit_logs: DataFrame) -> DataFrame:
 
 
 def audit_summary(t: dict) -> DataFrame:
-    """Every audit row with the acting user's name; rows without a user are kept."""
-    users = t["users"].select(F.col("user_id").alias("_uid"), "username")
+    """Every audit row with the acting user's name; rows without a user are kept.
+
+    Each task keeps its share of the users in memory and doesn't sort the log.
+    """
+    users = t["users"].select(F.col("user_id").alias("_uid"), "username").hint("shuffle_hash")
     log = t["audit_logs"]
     return (left_join_spread(log, users, "user_id", "_uid", "log_id")
             .select("log_id", "created_at", "user_id", "username", "action", "entity_type",

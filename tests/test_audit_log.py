@@ -74,6 +74,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_summary_does_not_sort_the_log(spark, sf):
+    plan = _plan(jobs.audit_summary(spark, sf))
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+
+
 def test_copies_in_the_log_are_dropped_after_one_sort(spark, sf):
     log = load_tables(spark, sf, "audit_logs")["audit_logs"]
     plan = _plan(audit.distinct_log(log))
