@@ -22,7 +22,7 @@ from skyledger.functions import at_time
 from skyledger.operators import (access, audit, bookings, change_log, changes, duplicates, history, integrity, keys,
                                  layout, load, masking, no_shows, payments, reports, requests, views)
 from skyledger.plans import validate
-from skyledger.session import append_files, cut, new_work_dir, scratch
+from skyledger.session import append_files, copy_only_small, cut, new_work_dir, scratch
 from skyledger.sources.tables import load_tables
 from skyledger.streaming import streams
 
@@ -40,10 +40,10 @@ NO_SHOW_CUTOFF = dt.datetime(2026, 5, 1)
 
 
 def _tidy(job):
-    """A job that writes its results and leaves no intermediate tables behind."""
+    """A job that writes its results, leaves no intermediate tables behind and spares the driver large tables."""
     @functools.wraps(job)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        with scratch(spark):
+        with scratch(spark), copy_only_small(spark):
             return job(spark, *args, **kwargs)
     return run
 

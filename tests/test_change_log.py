@@ -7,9 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import jobs
 from skyledger.model import SCHEMAS
 from skyledger.operators import change_log
 from skyledger.operators.change_log import apply_change_log
+from skyledger.session import SMALL_TABLE
 from skyledger.sources.tables import load_tables
 from tests.compare import copied_parents
 from tests.sequential import replay_model
@@ -100,3 +102,16 @@ def test_check_of_changed_rows_does_not_copy_the_parents(spark, sf):
     audit = created.select(F.lit("booking").alias("entity_type"), F.col("booking_id").alias("entity_id"))
     found = change_log._violations(t, t, audit, created)
     assert set(copied_parents(found)) <= {"booking_id"}
+
+
+def test_job_copies_only_small_tables(spark, sf, monkeypatch):
+    limits = []
+
+    def check(t, requests):
+        limits.append(int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")))
+        raise ValueError("made up")
+
+    monkeypatch.setattr(change_log, "apply_change_log", check)
+    with pytest.raises(ValueError):
+        jobs.apply_change_log(spark, sf)
+    assert limits == [SMALL_TABLE]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import jobs
-from skyledger.session import append_files, checkpoint_root, cut, scratch
+from skyledger.session import append_files, checkpoint_root, copy_only_small, cut, scratch
 
 
 def _stages(spark):
@@ -43,3 +43,22 @@ def test_appended_rows_leave_the_files_alone(spark, tmp_path):
     append_files(spark.range(10, 15), table)
     assert old.items() <= files().items()
     assert sorted(r.id for r in spark.read.parquet(table).collect()) == list(range(15))
+
+
+def test_only_small_tables_are_copied_inside_the_block(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    large, small = cut(spark.range(1_000_000)), cut(spark.range(10))
+    copied = lambda keys: "BroadcastExchange" in large.join(keys, "id")._jdf.queryExecution().executedPlan().toString()
+    assert copied(large) and copied(small)
+    with copy_only_small(spark):
+        assert not copied(large) and copied(small)
+    assert spark.conf.get(name) == before
+    try:
+        spark.conf.set(name, "-1")
+        with pytest.raises(ValueError), copy_only_small(spark):
+            assert not copied(small)
+            raise ValueError("made up")
+        assert spark.conf.get(name) == "-1"
+    finally:
+        spark.conf.set(name, before)
