@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger import jobs
 from skyledger.operators import load, load_sql
+from skyledger.session import SMALL_TABLE
 from skyledger.sources.tables import load_tables
 from tests.compare import assert_same, copied_parents
 
@@ -219,3 +220,15 @@ def test_strict_append_does_not_copy_the_parents(spark, sf):
     t = load_tables(spark, sf, "bookings", "flights", "seats", "passengers")
     batch = t["bookings"].where("booking_id <= 5")
     assert copied_parents(load.strict_append_check(t["bookings"], batch, t)) == []
+
+
+def test_strict_append_copies_only_small_tables(spark, sf, monkeypatch):
+    limits = []
+
+    def check(existing, batch, t):
+        limits.append(int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")))
+        return batch.select("booking_id").limit(1)
+
+    monkeypatch.setattr(load, "strict_append_check", check)
+    jobs.append_rows_strict(spark, sf)
+    assert limits == [SMALL_TABLE]
