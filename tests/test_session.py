@@ -32,6 +32,24 @@ def test_jobs_leave_no_intermediate_tables(spark, sf):
     assert _stages(spark) == before
 
 
+def test_stored_table_leaves_no_shuffle_files(spark, tmp_path):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in (str(x) for x in manager.getAllFiles().mkString("|").split("|")) if "shuffle_" in f}
+    try:
+        spark.conf.set(name, "false")
+        old = files()
+        spark.range(1000).repartition(3).write.parquet(str(tmp_path / "plain"))
+        plain = files()
+        assert plain - old
+        stored = cut(spark.range(1000).repartition(3))
+        assert not files() - plain and stored.count() == 1000
+        assert spark.conf.get(name) == "false"
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_appended_rows_leave_the_files_alone(spark, tmp_path):
     table = str(tmp_path / "table")
     spark.range(10).write.parquet(table + "/batch=first")
